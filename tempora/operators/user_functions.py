@@ -7,10 +7,9 @@ function, never single rows, so Python runs once per Arrow batch or group.
 * ``map_rows``: a map, filter or flat-map over batches (``mapInPandas``).
 * ``key_by``: a computed grouping key.
 * ``window_apply``: all rows of one (key, window), with the window bounds.
-* ``window_aggregate``: a fold with create/add/merge/result steps.  Rows are
-  first folded per (key, window, slice) where the slice is a hash of the
-  row's order value, then the few partial accumulators of a window are
-  merged.  A hot window is therefore spread over ``slices`` tasks.
+* ``window_aggregate``: a fold with create/add/merge/result steps, folded
+  map-side per task and merged per group after one shuffle of the small
+  accumulators, so a hot window is spread over every task that holds it.
 """
 
 from __future__ import annotations
@@ -61,48 +60,60 @@ def window_apply(df: DataFrame, time_ms: str, size_ms: int, keys: list[str],
 
 @dataclass(frozen=True)
 class UserAggregate:
-    """A user fold over pandas chunks.
-
-    ``create() -> dict``; ``add(acc, rows) -> dict`` folds a chunk of rows;
-    ``merge(a, b) -> dict``; ``result(acc) -> dict``.  ``accumulator`` and
-    ``output`` are the Spark schemas of the dicts.
+    """A user aggregate with create, add, merge and result steps, vectorised over groups.
+
+    * ``create()`` gives the accumulator of a group with no rows, as a dict.
+    * ``add(rows)`` folds rows into accumulators: it takes a pandas
+      ``DataFrameGroupBy`` of rows and returns one accumulator row per group.
+    * ``merge(accs)`` combines accumulators: it takes a ``DataFrameGroupBy``
+      of accumulator rows and returns one accumulator row per group.
+    * ``result(accs)`` turns accumulator rows into output rows.
+
+    ``accumulator`` and ``output`` are the Spark schemas of those rows
+    (without the group columns).  Every step runs once per Arrow batch, not
+    once per row or group.
     """
 
     create: Callable[[], dict]
-    add: Callable[[dict, pd.DataFrame], dict]
-    merge: Callable[[dict, dict], dict]
-    result: Callable[[dict], dict]
+    add: Callable
+    merge: Callable
+    result: Callable[[pd.DataFrame], pd.DataFrame]
     accumulator: T.StructType
     output: T.StructType
 
 
-def window_aggregate(df: DataFrame, group: list[str], agg: UserAggregate, spread: Column,
-                     slices: int = 16) -> DataFrame:
+def window_aggregate(df: DataFrame, group: list[str], agg: UserAggregate) -> DataFrame:
     """Fold the rows of each ``group`` (for example keys plus window start) with ``agg``.
 
-    ``spread`` is any row-level value used to cut a group into ``slices``
-    partial folds (an arrival sequence number works well).
+    Like Spark's own partial aggregation: each task folds the rows it holds
+    into one accumulator per group (``add``, then ``merge`` across its
+    batches), the accumulators are shuffled by group, and each group's few
+    accumulators are merged before ``result``.  A hot group is folded by
+    every task that holds its rows, so no task receives all of its rows.
     """
     acc_fields = [f.name for f in agg.accumulator.fields]
-    group_fields = [f for f in df.schema.fields if f.name in group]
+    out_fields = [f.name for f in agg.output.fields]
+    group_fields = [df.schema[name] for name in group]
     partial_schema = T.StructType([*group_fields, *agg.accumulator.fields])
     out_schema = T.StructType([*group_fields, *agg.output.fields])
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = agg.add(agg.create(), pdf)
-        row = {g: pdf[g].iloc[0] for g in group}
-        row.update(acc)
-        return pd.DataFrame([row], columns=[*group, *acc_fields])
-
-    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = agg.create()
-        for rec in pdf[acc_fields].to_dict("records"):
-            acc = agg.merge(acc, rec)
-        row = {g: pdf[g].iloc[0] for g in group}
-        row.update(agg.result(acc))
-        return pd.DataFrame([row], columns=out_schema.fieldNames())
-
-    sliced = df.withColumn("_slice", F.pmod(F.xxhash64(spread), F.lit(slices)))
-    partial = sliced.groupBy(*group, "_slice").applyInPandas(
-        lambda pdf: fold(pdf.drop(columns=["_slice"])), partial_schema)
-    return partial.groupBy(*group).applyInPandas(combine, out_schema)
+    def merged(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        accs = pd.concat(parts, ignore_index=True)
+        return agg.merge(accs.groupby(group, dropna=False, sort=False)).reset_index()
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [agg.add(batch.groupby(group, dropna=False, sort=False)).reset_index()
+                 for batch in batches if len(batch)]
+        if parts:
+            yield merged(parts)[[*group, *acc_fields]]
+
+    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [b for b in batches if len(b)]
+        if parts:
+            accs = merged(parts)
+            out = agg.result(accs[acc_fields])
+            yield pd.concat([accs[group].reset_index(drop=True), out.reset_index(drop=True)],
+                            axis=1)[[*group, *out_fields]]
+
+    partial = df.mapInPandas(fold, partial_schema)
+    return partial.repartition(*group).mapInPandas(combine, out_schema)

@@ -25,15 +25,20 @@ LATE = "late"
 
 def with_replay_watermark(df: DataFrame, time_ms: str, order: list[str | Column], delay_ms: int,
                           ranges: ArrivalRanges, out: str = "watermark_ms",
-                          ascending: bool = False) -> DataFrame:
+                          ascending: bool = False, prior_max_ms: int | None = None) -> DataFrame:
     """Add ``out``: greatest ``time_ms`` of earlier rows minus ``delay_ms``.
 
     ``ascending=True`` gives the zero-delay watermark, which trails the
     greatest time by 1 ms.  Null for the first row.  ``df`` must carry the
     range column of ``ranges`` and hold one row per record.
+    ``prior_max_ms`` is the greatest time of rows that came before ``df``
+    (a previous micro-batch), so a stream continues the same watermark.
     """
     offset = 1 if ascending else 0
     marked = running_max_before(df, time_ms, order, "_max_before", ranges=ranges)
+    if prior_max_ms is not None:
+        marked = marked.withColumn("_max_before",
+                                   F.greatest(F.col("_max_before"), F.lit(int(prior_max_ms))))
     return (marked.withColumn(out, F.col("_max_before") - F.lit(delay_ms + offset))
             .drop("_max_before"))
 

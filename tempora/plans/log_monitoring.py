@@ -48,20 +48,23 @@ def parsed_events(records: DataFrame, on_error: str = "drop") -> DataFrame:
 
 def watermarked_events(records: DataFrame, size_ms: int, delay_ms: int,
                        extra: list[str] | None = None, lateness_ms: int = 0,
-                       ranges: ArrivalRanges | None = None) -> DataFrame:
+                       ranges: ArrivalRanges | None = None,
+                       prior_max_ms: int | None = None) -> DataFrame:
     """Parsed events in arrival order with their watermark, window and lateness status.
 
     Columns: topic, partition_id, record_offset, arrival_ts, time, time_ms,
     type, ``extra``..., watermark_ms, window_start (ms), status, plus the range
     column.  One shuffle, by arrival range, removes copies and computes the
-    watermark together.
+    watermark together.  ``prior_max_ms`` carries the greatest event time of
+    earlier micro-batches into a stream's batch.
     """
     ranges = ranges or _ranges_of(records)
     keep = ["topic", "partition_id", "record_offset", "arrival_ts", "time", "type", *(extra or [])]
     events = log_lines.parse_events(broker.decode_records(records)).select(*keep)
     ranged = dedup_in_ranges(ranges.assign(events, F.unix_micros("arrival_ts")))
     timed = ranged.withColumn("time_ms", F.unix_millis("time"))
-    marked = with_replay_watermark(timed, "time_ms", ARRIVAL, delay_ms, ranges)
+    marked = with_replay_watermark(timed, "time_ms", ARRIVAL, delay_ms, ranges,
+                                   prior_max_ms=prior_max_ms)
     start = F.col("time_ms") - F.pmod(F.col("time_ms"), F.lit(size_ms))
     return (marked.withColumn("window_start", start)
             .withColumn("status", lateness_status(F.col("window_start"), size_ms,

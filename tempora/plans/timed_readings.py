@@ -9,8 +9,6 @@ early window results, compute count-window maxima and run a user fold.
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -182,31 +180,37 @@ def _moments_create() -> dict:
     return {"n": 0, "mean": 0.0, "m2": 0.0}
 
 
-def _moments_merge(a: dict, b: dict) -> dict:
-    # Chan et al. pairwise update of count, mean and sum of squared deviations.
-    n = a["n"] + b["n"]
-    if n == 0:
-        return _moments_create()
-    delta = b["mean"] - a["mean"]
-    mean = a["mean"] + delta * b["n"] / n
-    m2 = a["m2"] + b["m2"] + delta * delta * a["n"] * b["n"] / n
-    return {"n": int(n), "mean": float(mean), "m2": float(m2)}
+def _moments_add(rows) -> pd.DataFrame:
+    """Count, mean and sum of squared deviations of the non-null values of each group."""
+    values = rows["value"]
+    n = values.count()
+    mean = values.mean()
+    m2 = values.var(ddof=0) * n
+    return pd.DataFrame({"n": n.astype("int64"), "mean": mean.fillna(0.0),
+                         "m2": m2.fillna(0.0)})
 
 
-def _moments_add(acc: dict, rows: pd.DataFrame) -> dict:
-    values = rows["value"].dropna().astype("float64")
-    if values.empty:
-        return acc
-    chunk = {"n": int(values.size), "mean": float(values.mean()),
-             "m2": float(((values - values.mean()) ** 2).sum())}
-    return _moments_merge(acc, chunk)
+def _moments_merge(accs) -> pd.DataFrame:
+    """Pairwise-exact merge of partial moments (Chan et al.), for any number of parts."""
+    frame = accs.obj.assign(_nm=accs.obj["n"] * accs.obj["mean"])
+    keys = accs.keys
+    sums = frame.groupby(keys, dropna=False, sort=False).agg(n=("n", "sum"), nm=("_nm", "sum"),
+                                                            m2=("m2", "sum"))
+    mean = (sums["nm"] / sums["n"].where(sums["n"] > 0)).fillna(0.0)
+    frame = frame.join(mean.rename("_mean_all"), on=keys)
+    spread = frame["n"] * (frame["mean"] - frame["_mean_all"]) ** 2
+    extra = spread.groupby([frame[k] for k in keys], dropna=False, sort=False).sum()
+    return pd.DataFrame({"n": sums["n"].astype("int64"), "mean": mean,
+                         "m2": sums["m2"] + extra.reindex(sums.index).fillna(0.0)})
 
 
-def _moments_result(acc: dict) -> dict:
-    if acc["n"] == 0:
-        return {"readings": 0, "mean_value": None, "stddev_value": None}
-    return {"readings": int(acc["n"]), "mean_value": acc["mean"],
-            "stddev_value": math.sqrt(acc["m2"] / acc["n"])}
+def _moments_result(accs: pd.DataFrame) -> pd.DataFrame:
+    known = accs["n"] > 0
+    return pd.DataFrame({
+        "readings": accs["n"].astype("int64"),
+        "mean_value": accs["mean"].where(known),
+        "stddev_value": (accs["m2"] / accs["n"].where(known)).pow(0.5),
+    })
 
 
 READING_MOMENTS = UserAggregate(_moments_create, _moments_add, _moments_merge, _moments_result,
@@ -218,4 +222,4 @@ def window_moments(spark: SparkSession, tables_dir: str, size: str = "10 seconds
     folded by a user aggregate with create, add, merge and result steps."""
     framed, _ = accepted_readings(load_readings(spark, tables_dir), interval_ms(size))
     rows = framed.where("accepted").select("channel", "window_start", "seq", "value")
-    return window_aggregate(rows, ["channel", "window_start"], READING_MOMENTS, F.col("seq"))
+    return window_aggregate(rows, ["channel", "window_start"], READING_MOMENTS)
