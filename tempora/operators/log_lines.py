@@ -71,21 +71,23 @@ def parse_events(decoded: DataFrame, on_error: str = "drop") -> DataFrame:
     (blank, wrong field count) are always filtered out, never an error.
     Use ``classify_lines`` to keep rejected records with their reason.
     """
-    classified = classify_lines(decoded)
-    formed = classified.where(F.col("reason").isNull() | (F.col("reason") == REJECT_TIME))
+    fields = F.col("_fields")
+    formed = with_fields(decoded).where(wellformed(F.col("value"), fields))
+    time = parse_log_time(field(fields, 0))
     if on_error == "fail":
-        formed = formed.withColumn(
-            "time", F.when(F.col("reason").isNull(), F.col("time")).otherwise(
-                F.raise_error(F.concat(F.lit("unparseable log time in record "),
-                                       F.col("topic"), F.lit("/"),
-                                       F.col("partition_id").cast("string"), F.lit("/"),
-                                       F.col("record_offset").cast("string")))))
+        time = F.when(time.isNull(), F.raise_error(F.concat(
+            F.lit("unparseable log time in record "), F.col("topic"), F.lit("/"),
+            F.col("partition_id").cast("string"), F.lit("/"),
+            F.col("record_offset").cast("string")))).otherwise(time)
     elif on_error != "drop":
         raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
-    events = formed.where(F.col("time").isNotNull())
+    events = (formed.withColumn("time", time)
+              .withColumn("type", field(fields, 1))
+              .withColumn("content", field(fields, 2))
+              .where(F.col("time").isNotNull())
+              .drop("_fields"))
     return events.withColumn(
-        "uuid", name_based_uuid(F.col("topic"), F.col("partition_id"), F.col("record_offset"))
-    ).drop("reason")
+        "uuid", name_based_uuid(F.col("topic"), F.col("partition_id"), F.col("record_offset")))
 
 
 def is_error(type_col: Column | str = "type") -> Column:

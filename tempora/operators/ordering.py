@@ -6,7 +6,7 @@ position within its key (count windows, firing counters).  A window ordered
 over the whole table would run in one task, so both are computed by
 splitting the order key into balanced ranges:
 
-1. ``plan_buckets`` samples the order key with ``approxQuantile`` and keeps
+1. ``ArrivalRanges.plan`` samples the order key with ``approxQuantile`` and keeps
    the cut points (at most ``buckets`` numbers, a parameter, so the driver
    only ever holds that many values).
 2. Each row gets its range number with a JVM-side binary search.  Ranges are
@@ -105,13 +105,18 @@ def _join_prior(df: DataFrame, prior: DataFrame, keys: list[str], bucket: str,
 
 def running_max_before(df: DataFrame, value: str, order: list[Column | str], out: str,
                        keys: list[str] | None = None, bucket: str = BUCKET,
-                       ranges: ArrivalRanges | None = None) -> DataFrame:
+                       ranges: ArrivalRanges | None = None,
+                       summary_source: DataFrame | None = None) -> DataFrame:
     """Greatest ``value`` over rows strictly earlier in ``order`` (within ``keys``).
 
     Null for the first row.  ``df`` must carry the range column ``bucket``.
+    ``summary_source`` may give the same rows before copies were removed
+    (copies do not change a maximum): the per-range maxima are then reduced
+    map-side before any shuffle, instead of re-reading ``df``.
     """
     keys = list(keys or [])
-    summary = df.groupBy(*keys, bucket).agg(F.max(value).alias("_bmax"))
+    source = summary_source if summary_source is not None else df
+    summary = source.groupBy(*keys, bucket).agg(F.max(value).alias("_bmax"))
     prior = _prior_table(summary, keys, bucket, "_bmax", "max", "_prior_max")
     w = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = df.withColumn("_local_max", F.max(value).over(w))

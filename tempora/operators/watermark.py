@@ -25,7 +25,8 @@ LATE = "late"
 
 def with_replay_watermark(df: DataFrame, time_ms: str, order: list[str | Column], delay_ms: int,
                           ranges: ArrivalRanges, out: str = "watermark_ms",
-                          ascending: bool = False, prior_max_ms: int | None = None) -> DataFrame:
+                          ascending: bool = False, prior_max_ms: int | None = None,
+                          summary_source: DataFrame | None = None) -> DataFrame:
     """Add ``out``: greatest ``time_ms`` of earlier rows minus ``delay_ms``.
 
     ``ascending=True`` gives the zero-delay watermark, which trails the
@@ -33,9 +34,12 @@ def with_replay_watermark(df: DataFrame, time_ms: str, order: list[str | Column]
     range column of ``ranges`` and hold one row per record.
     ``prior_max_ms`` is the greatest time of rows that came before ``df``
     (a previous micro-batch), so a stream continues the same watermark.
+    ``summary_source``: the rows of ``df`` before copies were removed, with
+    the range column and ``time_ms`` (see ``running_max_before``).
     """
     offset = 1 if ascending else 0
-    marked = running_max_before(df, time_ms, order, "_max_before", ranges=ranges)
+    marked = running_max_before(df, time_ms, order, "_max_before", ranges=ranges,
+                                summary_source=summary_source)
     if prior_max_ms is not None:
         marked = marked.withColumn("_max_before",
                                    F.greatest(F.col("_max_before"), F.lit(int(prior_max_ms))))

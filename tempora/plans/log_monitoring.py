@@ -61,10 +61,11 @@ def watermarked_events(records: DataFrame, size_ms: int, delay_ms: int,
     ranges = ranges or _ranges_of(records)
     keep = ["topic", "partition_id", "record_offset", "arrival_ts", "time", "type", *(extra or [])]
     events = log_lines.parse_events(broker.decode_records(records)).select(*keep)
-    ranged = dedup_in_ranges(ranges.assign(events, F.unix_micros("arrival_ts")))
-    timed = ranged.withColumn("time_ms", F.unix_millis("time"))
-    marked = with_replay_watermark(timed, "time_ms", ARRIVAL, delay_ms, ranges,
-                                   prior_max_ms=prior_max_ms)
+    assigned = ranges.assign(events, F.unix_micros("arrival_ts"))
+    timed = dedup_in_ranges(assigned).withColumn("time_ms", F.unix_millis("time"))
+    marked = with_replay_watermark(
+        timed, "time_ms", ARRIVAL, delay_ms, ranges, prior_max_ms=prior_max_ms,
+        summary_source=assigned.select(BUCKET, F.unix_millis("time").alias("time_ms")))
     start = F.col("time_ms") - F.pmod(F.col("time_ms"), F.lit(size_ms))
     return (marked.withColumn("window_start", start)
             .withColumn("status", lateness_status(F.col("window_start"), size_ms,

@@ -41,11 +41,17 @@ def ranged_readings(readings: DataFrame, ranges: ArrivalRanges | None = None
     return dedup_in_ranges(ranges.assign(readings, F.col("seq"))), ranges
 
 
+def _max_summary(readings: DataFrame, ranges: ArrivalRanges, time_col: str = "time_ms") -> DataFrame:
+    """Range and event time of every row, copies included: enough for per-range maxima."""
+    return ranges.assign(readings.select("seq", F.col("event_ms").alias(time_col)), F.col("seq"))
+
+
 def accepted_readings(readings: DataFrame, size_ms: int) -> tuple[DataFrame, ArrivalRanges]:
     """Readings with their ascending watermark, window start and acceptance flag."""
     rows, ranges = ranged_readings(readings)
     marked = with_replay_watermark(rows.withColumn("time_ms", F.col("event_ms")), "time_ms",
-                                   ["seq"], 0, ranges, ascending=True)
+                                   ["seq"], 0, ranges, ascending=True,
+                                   summary_source=_max_summary(readings, ranges))
     start = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(size_ms))
     framed = marked.withColumn("window_start", start)
     return framed.withColumn("accepted", is_on_time(F.col("window_start"), size_ms,
@@ -57,8 +63,10 @@ def accepted_readings(readings: DataFrame, size_ms: int) -> tuple[DataFrame, Arr
 
 def ascending_watermark_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reading with its zero-delay watermark and whether it is behind it."""
-    rows, ranges = ranged_readings(load_readings(spark, tables_dir))
-    marked = with_replay_watermark(rows, "event_ms", ["seq"], 0, ranges, ascending=True)
+    readings = load_readings(spark, tables_dir)
+    rows, ranges = ranged_readings(readings)
+    marked = with_replay_watermark(rows, "event_ms", ["seq"], 0, ranges, ascending=True,
+                                   summary_source=_max_summary(readings, ranges, "event_ms"))
     behind = F.coalesce(F.col("event_ms") <= F.col("watermark_ms"), F.lit(False))
     return marked.select("seq", "event_ms", "watermark_ms", behind.alias("out_of_order"))
 
