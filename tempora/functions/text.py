@@ -23,6 +23,8 @@ def has_visible_char(line: Column) -> Column:
 
 def strip_trailing(line: Column, sep: str = ",") -> Column:
     """Remove every trailing separator, as a split that drops trailing empty fields does."""
+    if len(sep) == 1:
+        return F.rtrim(line, F.lit(sep))
     return F.regexp_replace(line, f"(?:{re.escape(sep)})+$", "")
 
 

@@ -86,8 +86,12 @@ def parse_events(decoded: DataFrame, on_error: str = "drop") -> DataFrame:
               .withColumn("content", field(fields, 2))
               .where(F.col("time").isNotNull())
               .drop("_fields"))
-    return events.withColumn(
-        "uuid", name_based_uuid(F.col("topic"), F.col("partition_id"), F.col("record_offset")))
+    return events.withColumn("uuid", record_uuid())
+
+
+def record_uuid() -> Column:
+    """Stable event id from the record identity (topic, partition, offset)."""
+    return name_based_uuid(F.col("topic"), F.col("partition_id"), F.col("record_offset"))
 
 
 def is_error(type_col: Column | str = "type") -> Column:

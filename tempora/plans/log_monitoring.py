@@ -39,11 +39,15 @@ def load_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parsed_events(records: DataFrame, on_error: str = "drop") -> DataFrame:
-    """One log event per record identity (copies removed), with a stable uuid."""
+    """One log event per record identity (copies removed), with a stable uuid.
+
+    The uuid is derived after copies are removed, so it is neither computed
+    for copies nor carried through the shuffle.
+    """
     events = log_lines.parse_events(broker.decode_records(records), on_error=on_error)
     cols = ["topic", "partition_id", "record_offset", "arrival_ts", "key", "time", "type",
-            "content", "uuid"]
-    return events.select(*cols).distinct()
+            "content"]
+    return events.select(*cols).distinct().withColumn("uuid", log_lines.record_uuid())
 
 
 def watermarked_events(records: DataFrame, size_ms: int, delay_ms: int,

@@ -42,13 +42,16 @@ def error_window_stream(records: DataFrame, size: str = "5 seconds", delay: str
                         threshold: int | None = None) -> DataFrame:
     """Streaming error count per tumbling window, appended once per closed window.
 
-    Redelivered copies are removed with ``dropDuplicatesWithinWatermark`` on
-    the record identity, whose state expires with the watermark.
+    Redelivered copies count once: the window state keeps the identities of
+    its error records (bounded by one window's errors) rather than putting a
+    de-duplication step in front, which would drop rows behind the
+    watermark even while their window is still open.
     """
     events = parsed_stream(records).withWatermark("time", delay)
-    unique = events.dropDuplicatesWithinWatermark(broker.IDENTITY)
-    counts = (unique.groupBy(F.window("time", size))
-              .agg(F.count_if(log_lines.is_error("type")).alias("count")))
+    identity = F.struct(*[F.col(c) for c in broker.IDENTITY])
+    counts = (events.groupBy(F.window("time", size))
+              .agg(F.size(F.collect_set(F.when(log_lines.is_error("type"), identity)))
+                   .cast("bigint").alias("count")))
     out = counts.where(F.col("count") > 0).select(F.col("window.start").alias("window_start"),
                                                   "count")
     if threshold is not None:

@@ -47,3 +47,33 @@ def payload_table(spark, rows) -> str:
 
 def profiles_table(spark, rows) -> str:
     return table_folder(spark, profiles=(rows, T1_SCHEMA))
+
+
+def stage_files(df, order: list[str], folder: str, files: int) -> list[str]:
+    """Write ``df`` as ``files`` Parquet files cut by ``order``, modification times in that order."""
+    import glob
+    import time
+
+    (df.repartitionByRange(files, *order).sortWithinPartitions(*order)
+     .write.mode("overwrite").parquet(folder))
+    parts = sorted(glob.glob(os.path.join(folder, "part-*.parquet")))
+    base = time.time() - 10 * len(parts)
+    for i, path in enumerate(parts):
+        os.utime(path, (base + 10 * i, base + 10 * i))
+    return parts
+
+
+def stage_batches(spark, batches: list[list[tuple]], schema, folder: str) -> None:
+    """One Parquet file per batch of rows, modification times in batch order."""
+    import time
+
+    base = time.time() - 10 * len(batches)
+    for i, rows in enumerate(batches):
+        out = os.path.join(folder, f"batch-{i:03d}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(out)
+        for path in os.listdir(out):
+            full = os.path.join(out, path)
+            if path.endswith(".parquet"):
+                target = os.path.join(folder, f"part-{i:05d}.parquet")
+                os.link(full, target)
+                os.utime(target, (base + 10 * i, base + 10 * i))
