@@ -32,9 +32,23 @@ from pyspark.sql import functions as F
 BUCKET = "_range"
 
 
-def default_bucket_count(spark) -> int:
-    """Four ranges per shuffle partition, so hashing ranges onto partitions stays even."""
-    return max(1, 4 * int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+RANGE_TARGET_BYTES = 128 * 1024 * 1024
+
+
+def default_bucket_count(spark, df: DataFrame | None = None) -> int:
+    """Four ranges per shuffle partition, so hashing ranges onto partitions stays
+    even, and at least one range per ~128 MB of input (Catalyst's size
+    estimate), so a range fits one task's memory at any scale."""
+    by_partitions = 4 * int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    by_size = 1
+    if df is not None:
+        try:
+            size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+            by_size = -(-size // RANGE_TARGET_BYTES)
+        except Exception:  # no estimate available: fall back to the partition rule
+            by_size = 1
+    # Capped so the cut points (carried in the plan) and the range table stay a few MB.
+    return max(1, by_partitions, min(by_size, 200_000))
 
 
 @dataclass(frozen=True)
@@ -50,7 +64,7 @@ class ArrivalRanges:
 
         ``df`` should be a cheap, column-pruned scan: only ``key`` is read.
         """
-        n = buckets or default_bucket_count(df.sparkSession)
+        n = buckets or default_bucket_count(df.sparkSession, df)
         if n <= 1:
             return cls(())
         probe = df.select(key.cast("double").alias("_k")).where(F.col("_k").isNotNull())

@@ -50,6 +50,17 @@ def parsed_events(records: DataFrame, on_error: str = "drop") -> DataFrame:
     return events.select(*cols).distinct().withColumn("uuid", log_lines.record_uuid())
 
 
+def event_documents(records: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Detail documents of every parsed record, copies included.
+
+    A document's id is its record identity, so a redelivered copy writes the
+    same document again and the index keeps one; no shuffle is needed to
+    remove copies first.
+    """
+    events = log_lines.parse_events(broker.decode_records(records), on_error=on_error)
+    return documents.detail_documents(events)
+
+
 def watermarked_events(records: DataFrame, size_ms: int, delay_ms: int,
                        extra: list[str] | None = None, lateness_ms: int = 0,
                        ranges: ArrivalRanges | None = None,
@@ -272,9 +283,8 @@ def log_detail_index_job(spark: SparkSession, tables_dir: str, target: str | Non
                          batch_size: int = 1000) -> DataFrame:
     """Write one detail document per parsed record to ``access_log``; return the stored documents."""
     target = target or work_folder(spark, "detail-index")
-    events = parsed_events(load_records(spark, tables_dir))
-    documents.write_documents(documents.detail_documents(events), target, documents.DETAIL_INDEX,
-                              batch_size=batch_size)
+    documents.write_documents(event_documents(load_records(spark, tables_dir)), target,
+                              documents.DETAIL_INDEX, batch_size=batch_size)
     return documents.read_documents(spark, target, documents.DETAIL_INDEX)
 
 
@@ -340,18 +350,18 @@ def log_monitor_job(spark: SparkSession, tables_dir: str, detail_target: str | N
     records = broker.read_records(spark, records_path(tables_dir), topic=TOPIC)
     detail_target = detail_target or work_folder(spark, "monitor-detail")
     metric_target = metric_target or work_folder(spark, "monitor-metrics")
+    alert_path = alert_path or work_folder(spark, "monitor-alerts")
     if quarantine_path:
         decoded = broker.decode_records(records)
         rejected = log_lines.classify_lines(decoded).where(F.col("reason").isNotNull())
         rejected.select("topic", "partition_id", "record_offset", F.col("value").alias("raw"),
                         "reason").distinct().write.mode("overwrite").parquet(quarantine_path)
-    events = parsed_events(records, on_error="fail" if on_error == "fail" else "drop")
-    documents.write_documents(documents.detail_documents(events), detail_target,
-                              documents.DETAIL_INDEX)
+    documents.write_documents(
+        event_documents(records, on_error="fail" if on_error == "fail" else "drop"),
+        detail_target, documents.DETAIL_INDEX)
     metrics = as_metrics(error_window_counts(records), 5000)
     documents.write_documents(documents.metric_documents(metrics), metric_target,
                               documents.METRIC_INDEX)
     stored = stored_metrics(spark, metric_target).select("time", "interval", "count")
-    if alert_path:
-        alerts(stored, threshold).write.mode("overwrite").parquet(alert_path)
+    alerts(stored, threshold).write.mode("overwrite").parquet(alert_path)
     return stored

@@ -7,8 +7,9 @@ so a retried batch or a rerun replaces documents instead of adding copies.
 Two transports share that contract:
 
 * ``folder`` (default): each write appends one Parquet folder
-  ``<target>/<index>/write=<n>``; reading keeps the newest version of every
-  id.  It serves offline replays and tests, and any shared file system.
+  ``<target>/<index>/write=<n>`` (one file per task); reading keeps the
+  newest version of every id.  It serves offline replays and tests, and any
+  shared file system.
 * ``http``: each task sends its rows in bulk requests of ``batch_size``
   documents to a search cluster's ``_bulk`` endpoint.  Requests run on the
   executors, never on the driver.
@@ -84,13 +85,14 @@ def write_documents(docs: DataFrame, target: str, index: str, batch_size: int =
     """Write ``(doc_id, source)`` rows to ``index``; one document per id survives.
 
     ``target`` is a folder for the ``folder`` transport, or the base URL of a
-    search cluster for ``http``.  Ids must be unique within one write; use
-    ``latest_per_id`` first when several results share an id.
+    search cluster for ``http``.  Rows sharing an id must carry the same
+    document (redelivered copies); when several different results share an
+    id, reduce them with ``latest_per_id`` first.
     """
     if transport == "folder":
+        # One file per task: ``batch_size`` sizes bulk requests, not files.
         write_id = time.time_ns()
         (docs.select("doc_id", "source").write
-         .option("maxRecordsPerFile", batch_size)
          .mode("append")
          .parquet(f"{target.rstrip('/')}/{index}/write={write_id}"))
     elif transport == "http":

@@ -72,8 +72,7 @@ def detail_document_stream(records: DataFrame, target: str, checkpoint: str,
     redelivered copies replace documents instead of duplicating them.
     """
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        events = batch.dropDuplicates(broker.IDENTITY)
-        documents.write_documents(documents.detail_documents(events), target,
+        documents.write_documents(documents.detail_documents(batch), target,
                                   documents.DETAIL_INDEX, batch_size=batch_size)
 
     writer = (parsed_stream(records).writeStream.foreachBatch(write_batch)
@@ -138,13 +137,11 @@ class LogMonitor:
                  .drop("last_offset")
                  .persist())
         try:
-            events = log_monitoring.parsed_events(fresh)
-            documents.write_documents(documents.detail_documents(events), self.detail_target,
+            documents.write_documents(log_monitoring.event_documents(fresh), self.detail_target,
                                       documents.DETAIL_INDEX, batch_size=self.batch_size)
 
-            batch_max = events.agg(F.max(F.unix_millis("time"))).first()[0]
-            known = [v for v in (prior_max, batch_max) if v is not None]
-            new_max = max(known) if known else None
+            # One narrow pass over the cached batch: its greatest event time.
+            batch_max = (parsed_stream(fresh).agg(F.max(F.unix_millis("time"))).first()[0])
             frame = log_monitoring.watermarked_events(fresh, self.size_ms, self.delay_ms,
                                                       prior_max_ms=prior_max)
             on_time = (frame.where((F.col("status") == ON_TIME) & log_lines.is_error("type"))
@@ -152,6 +149,8 @@ class LogMonitor:
             windows = (open_windows.unionByName(on_time).groupBy("window_start")
                        .agg(F.sum("count").cast("bigint").alias("count"))
                        .persist())
+            known = [v for v in (prior_max, batch_max) if v is not None]
+            new_max = max(known) if known else None
             if new_max is not None:
                 closes = F.col("window_start") + F.lit(self.size_ms - 1) <= F.lit(new_max - self.delay_ms)
             else:

@@ -176,6 +176,13 @@ def test_service_windows_keep_null_key(spark):
     assert row["service"] is None and row["count"] == 1
 
 
+def test_window_jobs_read_only_needed_columns(spark):
+    folder = records_table(spark, SAMPLE)
+    plan = lm.error_count_window(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    schemas = [part.split("\n")[0] for part in plan.split("ReadSchema: ")[1:]]
+    assert schemas and all("record_key" not in s for s in schemas), schemas
+
+
 def test_stored_metric_ids_are_window_starts(spark):
     folder = records_table(spark, SAMPLE)
     docs = lm.error_metric_index_job(spark, folder)

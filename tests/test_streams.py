@@ -116,3 +116,30 @@ def test_detail_stream_rerun_leaves_one_document_per_record(spark):
                                           trigger={"availableNow": True}).awaitTermination()
     docs = documents.read_documents(spark, f"{folder}/index", documents.DETAIL_INDEX)
     assert docs.count() == 3
+
+
+def test_early_firing_stream_equals_replay(spark):
+    import random
+
+    from tempora.streaming import firing_stream
+
+    rng = random.Random(11)
+    # Readings in arrival order with out-of-order and late event times, made up for the test.
+    rows, t = [], 5_000_000
+    for seq in range(600):
+        t += rng.choice([300, 700, 1000, 1500])
+        lag = rng.choice([0, 0, 0, 800, 4000, 25_000])
+        rows.append((seq, t - lag, "ch-0", seq % 5))
+    rows += rows[40:55]
+    tables = readings_table(spark, rows)
+    want = sorted(tuple(r) for r in tr.early_firing_window_job(spark, tables).collect())
+    readings = tr.load_readings(spark, tables)
+    for files in (2, 5):
+        folder = tempfile.mkdtemp(prefix="tempora-firing-")
+        stage_files(readings, ["seq"], f"{folder}/in", files)
+        stream = (spark.readStream.schema(tr.READING_SCHEMA).option("maxFilesPerTrigger", 1)
+                  .parquet(f"{folder}/in"))
+        job = firing_stream.EarlyFiring(spark, f"{folder}/out", f"{folder}/state")
+        job.start(stream, f"{folder}/cp", trigger={"availableNow": True}).awaitTermination()
+        job.close_all()
+        assert sorted(tuple(r) for r in job.results().collect()) == want

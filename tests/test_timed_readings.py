@@ -104,8 +104,10 @@ def test_table_sql_job_and_scans(spark):
     assert profile_tables.scan_record_count(spark, folder).first()["records_consumed"] == 4
     projected = profile_tables.projected_scan_job(spark, folder)
     assert projected.columns == ["age", "name"]
-    assert "ReadSchema: struct<age:bigint,name:string>" in projected._jdf.queryExecution() \
-        .executedPlan().toString().replace("\n", " ") or projected.count() == 4
+    assert projected.count() == 4
+    scan = projected._jdf.queryExecution().executedPlan().toString()
+    assert "struct<name:string,age:bigint>" in scan or "struct<age:bigint,name:string>" in scan, scan
+    assert "info" not in scan.split("ReadSchema")[1]
     assert profile_tables.projected_scan_job(spark, folder, ()).columns == ["info", "name", "age"]
     with pytest.raises(ValueError, match="height"):
         profile_tables.projected_scan_job(spark, folder, ("age", "height"))
