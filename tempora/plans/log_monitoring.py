@@ -208,6 +208,15 @@ def service_error_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("service", F.timestamp_millis("window_start").alias("window_start"), "count"))
 
 
+def service_error_alert(spark: SparkSession, tables_dir: str, threshold: int = 5) -> DataFrame:
+    """Service windows whose on-time error count is strictly above ``threshold``.
+
+    The global alert can hide one failing service among many healthy ones,
+    or fire for many services failing a little; this alert names the service.
+    """
+    return service_error_windows(spark, tables_dir).where(F.col("count") > threshold)
+
+
 def event_type_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On-time event count per 5 s window and type as written."""
     frame = watermarked_events(load_records(spark, tables_dir), 5000, 10_000)

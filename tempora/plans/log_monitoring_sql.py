@@ -69,6 +69,11 @@ SELECT service, epoch_ms(ws) AS window_start, count(*)::BIGINT AS count
 FROM judged WHERE on_time AND is_error GROUP BY service, ws
 """
 
+SERVICE_ERROR_ALERT_SQL = LOG_EVENTS_SQL + """
+SELECT service, epoch_ms(ws) AS window_start, count(*)::BIGINT AS count
+FROM judged WHERE on_time AND is_error GROUP BY service, ws HAVING count(*) > 5
+"""
+
 EVENT_TYPE_WINDOW_COUNTS_SQL = LOG_EVENTS_SQL + """
 SELECT epoch_ms(ws) AS window_start, type, count(*)::BIGINT AS count
 FROM judged WHERE on_time GROUP BY ws, type

@@ -25,6 +25,7 @@ CASES = [
     (lm.error_alert, lms.ERROR_ALERT_SQL),
     (lm.late_row_report, lms.LATE_ROW_REPORT_SQL),
     (lm.service_error_windows, lms.SERVICE_ERROR_WINDOWS_SQL),
+    (lm.service_error_alert, lms.SERVICE_ERROR_ALERT_SQL),
     (lm.event_type_window_counts, lms.EVENT_TYPE_WINDOW_COUNTS_SQL),
     (lm.error_window_lateness, lms.ERROR_WINDOW_LATENESS_SQL),
     (lm.daily_error_early_results, lms.DAILY_ERROR_EARLY_RESULTS_SQL),
@@ -76,3 +77,21 @@ def test_sf001(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_tables(spark, odd, job, sql):
     _check(spark, odd, job, sql)
+
+
+def test_log_event_parse_without_ids(spark, sf001):
+    events = lm.log_event_parse(spark, sf001)
+    cols, got = spark_rows(events.drop("uuid"))
+    want = duck_rows(duck_for(sf001), lms.LOG_EVENT_PARSE_SQL, cols)
+    assert got == want, diff(got, want)
+    assert events.select("uuid").distinct().count() == events.count()
+
+
+def test_log_text_export_with_ids_masked(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    lines = lm.log_text_export(spark, sf001, target=f"{scratch}/text-export-sf001")
+    masked = lines.select(F.regexp_replace("line", r"^\[[0-9a-f-]{36}\]", "[?]").alias("line"))
+    cols, got = spark_rows(masked)
+    want = duck_rows(duck_for(sf001), lms.LOG_TEXT_EXPORT_SQL, cols)
+    assert got == want, diff(got, want)

@@ -143,3 +143,26 @@ def test_early_firing_stream_equals_replay(spark):
         job.start(stream, f"{folder}/cp", trigger={"availableNow": True}).awaitTermination()
         job.close_all()
         assert sorted(tuple(r) for r in job.results().collect()) == want
+
+
+def test_state_early_firing_counts_and_finals_match_replay(spark):
+    from tempora.streaming import timed_streams
+
+    # In-order readings one second apart, starting well after epoch zero.
+    rows = [(i, 700_000 + i * 1000, "ch-0", i % 7) for i in range(101)]
+    tables = readings_table(spark, rows)
+    replay = [r for r in tr.early_firing_window_job(spark, tables).collect() if r["reason"] != "interval"]
+    folder = tempfile.mkdtemp(prefix="tempora-state-firing-")
+    stage_files(tr.load_readings(spark, tables), ["seq"], f"{folder}/in", 4)
+    stream = (spark.readStream.schema(tr.READING_SCHEMA).option("maxFilesPerTrigger", 1)
+              .parquet(f"{folder}/in"))
+    query = (timed_streams.early_firing_stream(stream).writeStream.format("memory")
+             .queryName("state_firing").option("checkpointLocation", f"{folder}/cp")
+             .outputMode("append").trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = spark.sql("select * from state_firing where reason <> 'interval'").collect()
+    counts = sorted(tuple(r) for r in got if r["reason"] == "count")
+    assert counts == sorted(tuple(r) for r in replay if r["reason"] == "count")
+    finals = {tuple(r) for r in got if r["reason"] == "final"}
+    assert finals <= {tuple(r) for r in replay if r["reason"] == "final"}
+    assert len(finals) >= 9
