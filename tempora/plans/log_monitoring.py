@@ -141,18 +141,26 @@ def log_parse_quarantine(spark: SparkSession, tables_dir: str,
                          quarantine_path: str | None = None) -> DataFrame:
     """Every distinct record with the reason it was rejected (null when it parses).
 
-    Rejected records are also written to ``quarantine_path`` when given.
+    Rejected records are also written to their own table at
+    ``quarantine_path`` (a fresh work folder when not given).
     """
-    decoded = broker.decode_records(load_records(spark, tables_dir))
-    classified = (log_lines.classify_lines(decoded)
+    records = load_records(spark, tables_dir)
+    write_quarantine(records, quarantine_path or work_folder(spark, "log-quarantine"))
+    classified = (log_lines.classify_lines(broker.decode_records(records))
                   .select("topic", "partition_id", "record_offset", F.col("value").alias("raw"),
                           "reason")
                   .distinct())
-    if quarantine_path:
-        classified.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
     return classified.drop("topic")
 
 
+def write_quarantine(records: DataFrame, path: str) -> None:
+    """Write rejected records ``(topic, partition_id, record_offset, raw, reason)``, copies once."""
+    decoded = broker.decode_records(records)
+    rejected = log_lines.classify_lines(decoded).where(F.col("reason").isNotNull())
+    (rejected.select("topic", "partition_id", "record_offset", F.col("value").alias("raw"), "reason")
+     .distinct().write.mode("overwrite").parquet(path))
+
+
 def event_type_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route each parsed event to the ``main`` (detail store) and ``aggs`` (windows) outputs.
 
@@ -351,8 +359,9 @@ def log_monitor_job(spark: SparkSession, tables_dir: str, detail_target: str | N
                     quarantine_path: str | None = None) -> DataFrame:
     """The whole log-monitoring job over a table of records; returns the stored metrics.
 
-    Steps: read records of topic ``access_log``; parse (bad times fail, drop
-    or go to ``quarantine_path``); store detail documents; count on-time
+    Steps: read records of topic ``access_log``; parse (``on_error``: bad
+    times ``fail`` the job, are dropped, or with ``quarantine`` are also
+    written with their reason to ``quarantine_path``); store detail documents; count on-time
     errors per 5 s window under a 10 s watermark; store metric documents
     (id = window start); write alert rows (count > ``threshold``).
     """
@@ -360,11 +369,8 @@ def log_monitor_job(spark: SparkSession, tables_dir: str, detail_target: str | N
     detail_target = detail_target or work_folder(spark, "monitor-detail")
     metric_target = metric_target or work_folder(spark, "monitor-metrics")
     alert_path = alert_path or work_folder(spark, "monitor-alerts")
-    if quarantine_path:
-        decoded = broker.decode_records(records)
-        rejected = log_lines.classify_lines(decoded).where(F.col("reason").isNotNull())
-        rejected.select("topic", "partition_id", "record_offset", F.col("value").alias("raw"),
-                        "reason").distinct().write.mode("overwrite").parquet(quarantine_path)
+    if on_error == "quarantine" or quarantine_path:
+        write_quarantine(records, quarantine_path or work_folder(spark, "monitor-quarantine"))
     documents.write_documents(
         event_documents(records, on_error="fail" if on_error == "fail" else "drop"),
         detail_target, documents.DETAIL_INDEX)

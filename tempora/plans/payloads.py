@@ -18,6 +18,7 @@ from tempora.functions.text import field, has_visible_char, signed_integer_text,
 from tempora.functions.time import interval_ms
 from tempora.operators.ordering import ArrivalRanges
 from tempora.operators.watermark import is_on_time, with_replay_watermark
+from tempora.session import work_folder
 
 LINE_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -99,23 +100,35 @@ def payload_pair_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_payload_lines(load_lines(spark, tables_dir))
 
 
+def write_quarantine(lines: DataFrame, path: str) -> None:
+    """Write the rejected lines ``(seq, raw, reason)`` to their own table."""
+    rejected = classify_payload_lines(lines).where(F.col("reason").isNotNull())
+    rejected.select("seq", F.col("value").alias("raw"), "reason").write.mode("overwrite").parquet(path)
+
+
 def payload_parse_quarantine(spark: SparkSession, tables_dir: str,
                              quarantine_path: str | None = None) -> DataFrame:
     """Every line with the reason it was rejected (null when it parses).
 
-    Rejected lines are also written to ``quarantine_path`` when given.
+    Rejected lines are also written to their own table at ``quarantine_path``
+    (a fresh work folder when not given); the job goes on past them.
     """
-    classified = classify_payload_lines(load_lines(spark, tables_dir)).select(
-        "seq", F.col("value").alias("raw"), "reason")
-    if quarantine_path:
-        classified.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
-    return classified
+    lines = load_lines(spark, tables_dir)
+    write_quarantine(lines, quarantine_path or work_folder(spark, "payload-quarantine"))
+    return classify_payload_lines(lines).select("seq", F.col("value").alias("raw"), "reason")
 
 
 def payload_window_job(spark: SparkSession, tables_dir: str, size: str = "2 seconds",
-                       on_error: str = "drop") -> DataFrame:
-    """Payload size (UTF-16 units) and line count per timestamp key and 2 s window."""
+                       on_error: str = "drop", quarantine_path: str | None = None) -> DataFrame:
+    """Payload size (UTF-16 units) and line count per timestamp key and 2 s window.
+
+    ``on_error``: ``drop`` skips bad lines, ``fail`` stops at the first one,
+    ``quarantine`` skips them and writes them to ``quarantine_path``.
+    """
     lines = load_lines(spark, tables_dir)
+    if on_error == "quarantine":
+        write_quarantine(lines, quarantine_path or work_folder(spark, "payload-quarantine"))
+        on_error = "drop"
     ranges = ArrivalRanges.plan(lines, F.col("seq"))
     pairs = parse_payload_lines(lines, on_error=on_error)
     return payload_window_sizes(pairs, interval_ms(size), ranges)
