@@ -39,7 +39,8 @@ def default_bucket_count(spark, df: DataFrame | None = None) -> int:
     """Four ranges per shuffle partition, so hashing ranges onto partitions stays
     even, and at least one range per ~128 MB of input (Catalyst's size
     estimate), so a range fits one task's memory at any scale."""
-    by_partitions = 4 * int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    setting = str(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    by_partitions = 4 * (int(setting) if setting.isdigit() else 200)
     by_size = 1
     if df is not None:
         try:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the index-export jobs.
+"""Checking SQL (DuckDB dialect) for the index-export jobs.
 
 Mappings are read from the ``index_mappings`` view; nested ``properties``
 are supported one level deep, which is what these checks need.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the log-monitoring jobs.
+"""Checking SQL (DuckDB dialect) for the log-monitoring jobs.
 
 Each statement restates a job's result with whole-table window functions
 over the ``log_records`` view.  They run single-node and serve as

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the user-function jobs over log events."""
+"""Checking SQL (DuckDB dialect) for the user-function jobs over log events."""
 
 from tempora.plans.log_monitoring_sql import LOG_EVENTS_SQL
 

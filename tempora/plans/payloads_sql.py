@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the payload-line jobs."""
+"""Checking SQL (DuckDB dialect) for the payload-line jobs."""
 
 # Every line classified: reason null when it parses.
 _CLASSIFIED = r"""

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs over the ``profiles`` table."""
+"""Checking SQL (DuckDB dialect) for the jobs over the ``profiles`` table."""
 
 TABLE_SQL_JOB_SQL = "SELECT name, age, info FROM profiles"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the timed-readings jobs.
+"""Checking SQL (DuckDB dialect) for the timed-readings jobs.
 
 Whole-table window functions restate each result over the ``timed_values``
 view, as independent checks of the distributed plans in ``timed_readings``.

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, on the sf0.01 tables and on the odd tables."""
+"""Each job against its checking SQL, on the sf0.01 tables and on the odd tables."""
 
 from __future__ import annotations
 
