@@ -10,18 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.session import work_folder
+from tempora.session import prepare, work_folder
 from tempora.sources import index_export as ix
 from tempora.sources.tables import observed_scan
 
 
 def load_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema("file_path string, line_no int, line string").parquet(
+    return prepare(spark).read.schema("file_path string, line_no int, line string").parquet(
         f"{tables_dir.rstrip('/')}/export_lines.parquet")
 
 
 def load_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema("index_name string, mapping string").parquet(
+    return prepare(spark).read.schema("index_name string, mapping string").parquet(
         f"{tables_dir.rstrip('/')}/index_mappings.parquet")
 
 

@@ -22,7 +22,7 @@ from tempora.operators.firing import window_firings
 from tempora.operators.ordering import BUCKET, ArrivalRanges, dedup_in_ranges, ordinal
 from tempora.operators.watermark import (GRACE, LATE, ON_TIME, lateness_status,
                                          with_replay_watermark)
-from tempora.session import work_folder
+from tempora.session import prepare, work_folder
 from tempora.sinks import documents, text
 from tempora.sources import broker
 
@@ -35,7 +35,7 @@ def records_path(tables_dir: str) -> str:
 
 
 def load_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return broker.read_records(spark, records_path(tables_dir))
+    return broker.read_records(prepare(spark), records_path(tables_dir))
 
 
 def parsed_events(records: DataFrame, on_error: str = "drop") -> DataFrame:

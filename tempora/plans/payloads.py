@@ -18,7 +18,7 @@ from tempora.functions.text import field, has_visible_char, signed_integer_text,
 from tempora.functions.time import interval_ms
 from tempora.operators.ordering import ArrivalRanges
 from tempora.operators.watermark import is_on_time, with_replay_watermark
-from tempora.session import work_folder
+from tempora.session import prepare, work_folder
 
 LINE_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -31,7 +31,7 @@ REJECT_NUMBER = "number"
 
 
 def load_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(LINE_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/payload_lines.parquet")
+    return prepare(spark).read.schema(LINE_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/payload_lines.parquet")
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

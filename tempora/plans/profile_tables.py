@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tempora.session import prepare
 from tempora.sources.tables import observed_scan, projected_scan, register_table
 
 T1_SCHEMA = T.StructType([
@@ -38,7 +39,7 @@ def profiles_path(tables_dir: str) -> str:
 
 
 def register_t1(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return register_table(spark, "t1", profiles_path(tables_dir), T1_SCHEMA)
+    return register_table(prepare(spark), "t1", profiles_path(tables_dir), T1_SCHEMA)
 
 
 def table_sql_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from tempora.operators.firing import FIRING_COLUMNS, window_firings
 from tempora.operators.ordering import ArrivalRanges, dedup_in_ranges
 from tempora.operators.user_functions import UserAggregate, window_aggregate
 from tempora.operators.watermark import is_on_time, with_replay_watermark
+from tempora.session import prepare
 
 READING_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -31,7 +32,7 @@ READING_SCHEMA = T.StructType([
 
 
 def load_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(READING_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/timed_values.parquet")
+    return prepare(spark).read.schema(READING_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/timed_values.parquet")
 
 
 def ranged_readings(readings: DataFrame, ranges: ArrivalRanges | None = None

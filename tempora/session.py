@@ -41,6 +41,18 @@ def build_session(app_name: str = "tempora", master: str | None = None,
     return spark
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Pin the session to UTC and ship this package; cheap and safe to repeat.
+
+    Every job reads its tables through a loader that calls this, so results
+    never depend on the machine's zone or on where the Python process runs.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
+    return spark
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 
