@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.session import prepare, work_folder
+from tempora.sinks.text import write_run
 from tempora.sources import index_export as ix
 from tempora.sources.tables import observed_scan
 
@@ -67,7 +68,7 @@ def index_export_validation(spark: SparkSession, tables_dir: str,
     checked = ix.validate_lines(lines, schemas).select("file_path", "line_no", "line", "index_name",
                                                        "status")
     quarantine_path = quarantine_path or work_folder(spark, "export-quarantine")
-    checked.where(F.col("status") != ix.STATUS_OK).write.mode("overwrite").parquet(quarantine_path)
+    write_run(checked.where(F.col("status") != ix.STATUS_OK).write, quarantine_path)
     return checked.drop("line")
 
 

@@ -157,8 +157,8 @@ def write_quarantine(records: DataFrame, path: str) -> None:
     """Write rejected records ``(topic, partition_id, record_offset, raw, reason)``, copies once."""
     decoded = broker.decode_records(records)
     rejected = log_lines.classify_lines(decoded).where(F.col("reason").isNotNull())
-    (rejected.select("topic", "partition_id", "record_offset", F.col("value").alias("raw"), "reason")
-     .distinct().write.mode("overwrite").parquet(path))
+    text.write_run(rejected.select("topic", "partition_id", "record_offset",
+                                   F.col("value").alias("raw"), "reason").distinct().write, path)
 
 
 def event_type_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -378,5 +378,5 @@ def log_monitor_job(spark: SparkSession, tables_dir: str, detail_target: str | N
     documents.write_documents(documents.metric_documents(metrics), metric_target,
                               documents.METRIC_INDEX)
     stored = stored_metrics(spark, metric_target).select("time", "interval", "count")
-    alerts(stored, threshold).write.mode("overwrite").parquet(alert_path)
+    text.write_run(alerts(stored, threshold).write, alert_path)
     return stored

@@ -19,6 +19,7 @@ from tempora.functions.time import interval_ms
 from tempora.operators.ordering import ArrivalRanges
 from tempora.operators.watermark import is_on_time, with_replay_watermark
 from tempora.session import prepare, work_folder
+from tempora.sinks.text import write_run
 
 LINE_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -103,7 +104,7 @@ def payload_pair_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_quarantine(lines: DataFrame, path: str) -> None:
     """Write the rejected lines ``(seq, raw, reason)`` to their own table."""
     rejected = classify_payload_lines(lines).where(F.col("reason").isNotNull())
-    rejected.select("seq", F.col("value").alias("raw"), "reason").write.mode("overwrite").parquet(path)
+    write_run(rejected.select("seq", F.col("value").alias("raw"), "reason").write, path)
 
 
 def payload_parse_quarantine(spark: SparkSession, tables_dir: str,

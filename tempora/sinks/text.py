@@ -1,8 +1,15 @@
-"""Plain text sinks."""
+"""Plain text sinks and versioned folder writes.
+
+A rerun must replace a folder's result without deleting anything a caller
+pointed at: each write adds a new ``run=<n>`` sub-folder (``n`` grows with
+time), and readers take the newest run only.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.functions.time import render_java_timestamp
@@ -15,10 +22,26 @@ def bracketed_event_lines(events: DataFrame) -> DataFrame:
     return events.select(line.alias("line"))
 
 
+def new_run(path: str) -> str:
+    """A fresh ``run=<n>`` sub-folder of ``path`` for one write."""
+    return f"{path.rstrip('/')}/run={time.time_ns()}"
+
+
+def newest_run(df: DataFrame) -> DataFrame:
+    """Rows of the newest ``run`` of a folder read with its ``run=<n>`` sub-folders."""
+    latest = df.agg(F.max("run").alias("_latest"))
+    return df.join(F.broadcast(latest), F.col("run") == F.col("_latest"), "left_semi").drop("run")
+
+
+def write_run(writer: DataFrameWriter, path: str, fmt: str = "parquet") -> None:
+    writer.mode("errorifexists").format(fmt).save(new_run(path))
+
+
 def overwrite_text(lines: DataFrame, path: str, column: str = "line") -> None:
-    """Replace the folder's content with one text line per row (each task writes its own file)."""
-    lines.select(column).write.mode("overwrite").text(path)
+    """Replace the folder's result with one text line per row (one file per task)."""
+    write_run(lines.select(column).write, path, "text")
 
 
 def read_text(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
-    return spark.read.text(path).withColumnRenamed("value", column)
+    """The lines of the newest write to ``path``."""
+    return newest_run(spark.read.text(path)).withColumnRenamed("value", column)
