@@ -1,16 +1,12 @@
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import duckdb
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-
-from tempora.session import build_session  # noqa: E402
+from tempora.session import build_session
 
 TABLES = ["log_records", "payload_lines", "timed_values", "profiles", "export_lines",
           "index_mappings"]
