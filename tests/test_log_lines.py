@@ -188,3 +188,19 @@ def test_stored_metric_ids_are_window_starts(spark):
     docs = lm.error_metric_index_job(spark, folder)
     assert docs.where(F.col("doc_id") != F.col("time")).count() == 0
     assert docs.count() == 9
+
+
+def test_kafka_shaped_records_decode(spark):
+    import datetime as _dt
+
+    from tempora.sources import broker
+    # Rows shaped like Spark's Kafka source output, made up for the test.
+    kafka = spark.createDataFrame(
+        [(b"edge-gateway", f"{T},error,a".encode(), "access_log", 3, 7, _dt.datetime(2020, 4, 23, 15, 3, 12), 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+        "timestampType int")
+    records = broker.kafka_records(kafka)
+    assert records.columns == broker.RECORD_SCHEMA.fieldNames()
+    [event] = lm.parsed_events(records).collect()
+    assert (event["partition_id"], event["record_offset"], event["key"], event["type"]) == \
+        (3, 7, "edge-gateway", "error")
