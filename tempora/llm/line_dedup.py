@@ -73,11 +73,10 @@ def repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column(0).to_numpy(zero_copy_only=False)
             for at, data, offsets in text_batches(batch.column(1)):
                 text, first, last, identity = line_runs(data, offsets, least_words)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[at + text]), pa.array(first.astype(np.int64)), pa.array(last.astype(np.int64)),
+                    [batch.column(0).take(pa.array(at + text)), pa.array(first.astype(np.int64)), pa.array(last.astype(np.int64)),
                      pa.array(identity.view(np.int64))], names=["doc_id", "first_line", "last_line", "run"])
 
     found = texts_of(docs).mapInArrow(runs, "doc_id long, first_line long, last_line long, run long")
@@ -107,7 +106,7 @@ def delete_repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
     A run counts from ``least_words`` words on, so short lines that many
     documents share stay.  A null text becomes an empty one.  Of rows with the
     same doc_id and text, all are treated as one document, which keeps its text
-    if it is the earliest.
+    if it is the earliest.  Documents without a doc_id are left as they are.
     """
     gone = repeated_runs(docs, least_words).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("first_line", "last_line")).alias("runs"))
     return (texts_of(docs).join(gone, "doc_id", "left")

@@ -188,6 +188,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     document with that id.  Copies of one word sequence are compared as one text.
     Null and empty texts have no shingles, are linked with nothing and are kept.
     A repeated doc_id gives a row for each of its rows, all with one component.
+    A row without a doc_id has no component and isn't kept.
     """
     texts = texts_of(docs)
     signed = stored(signatures(docs))
@@ -221,7 +222,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     return (signed.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))))
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

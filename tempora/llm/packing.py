@@ -133,27 +133,28 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
 
         def pack() -> pa.RecordBatch:
             nonlocal sequence, used
-            keys, flat, tokens = np.concatenate(doc_ids), np.concatenate(ids), np.concatenate(sizes)
+            flat, tokens = np.concatenate(ids), np.concatenate(sizes)
             firsts = np.concatenate([[0], np.cumsum(tokens)])
             index = Bm25Index(np.concatenate(words), np.concatenate([[0], np.cumsum(np.concatenate(word_counts))]))
-            rows = []
+            docs, rows = [], []
             for doc, start, length, begins in pack_shard(index, tokens, window, window - used):
                 if begins:
                     sequence, used = sequence + 1, 0
                 at = firsts[doc] + start
-                rows.append((keys[doc], start, length, zlib.crc32(flat[at:at + length]), tokens[doc], sequence, used))
+                docs.append(doc)
+                rows.append((start, length, zlib.crc32(flat[at:at + length]), tokens[doc], sequence, used))
                 used += length
+            keys = pa.concat_arrays(doc_ids).take(pa.array(docs))
             for part in (doc_ids, ids, sizes, words, word_counts):
                 part.clear()
-            return pa.RecordBatch.from_arrays([pa.array(np.array(c, np.int64)) for c in zip(*rows)],
+            return pa.RecordBatch.from_arrays([keys, *(pa.array(np.array(c, np.int64)) for c in zip(*rows))],
                                               names=[c.split()[0] for c in PIECES.split(", ")])
 
         held = 0
         for batch in batches:
-            keys = batch.column(0).to_numpy(zero_copy_only=False)
             for first, data, offsets in text_batches(batch.column(1)):
                 flat, firsts = model.encode(data, offsets)
-                doc_ids.append(keys[first:first + len(offsets) - 1])
+                doc_ids.append(batch.column(0).slice(first, len(offsets) - 1))
                 ids.append(np.insert(flat, firsts[1:], end_id).astype("<u4"))
                 sizes.append(np.diff(firsts) + 1)
                 starts, ends, word_firsts = word_spans(data, offsets)

@@ -165,6 +165,9 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier predicts to be good, with the columns of a document table."""
+    """The documents that the classifier predicts to be good, with the columns of a document table.
+
+    Rows without a doc_id are left out, as no decision can refer to them.
+    """
     good = score_documents(docs, labels).where("predicted = 1").select("doc_id").distinct()
     return docs.select(*DOCUMENT_COLUMNS).join(good, "doc_id", "left_semi")
