@@ -54,4 +54,4 @@ def equals_ignore_case(text: Column, word: str) -> Column:
 
 def signed_integer_text(text: Column) -> Column:
     """True for an optional '-' followed by digits only (no spaces, sign '+' or fraction)."""
-    return text.rlike(r"^-?[0-9]+$")
+    return text.rlike(r"^-?[0-9]+\z")

@@ -6,10 +6,11 @@ position within its key (count windows, firing counters).  A window ordered
 over the whole table would run in one task, so both are computed by
 splitting the order key into balanced ranges:
 
-1. ``ArrivalRanges.plan`` samples the order key with ``approxQuantile`` and keeps
-   the cut points (at most ``buckets`` numbers, a parameter, so the driver
-   only ever holds that many values).
-2. Each row gets its range number with a JVM-side binary search.  Ranges are
+1. ``ArrivalRanges.plan`` samples the order key with ``approxQuantile`` for at most
+   ``COARSE_RANGES`` cut points.  If more ranges are needed, one aggregate counts the
+   rows between the cut points, and each coarse range is split evenly by its own
+   bounds into as many pieces as its rows call for.
+2. Each row gets its range number with JVM-side arithmetic.  Ranges are
    contiguous in arrival order, so copies of a record and ties land together.
 3. A small per-range summary (greatest value, row count) is reduced with
    map-side partial aggregation, and a prefix over the ranges gives what lies
@@ -24,6 +25,7 @@ cut points: any monotone split gives the same answer.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -32,31 +34,34 @@ from pyspark.sql import functions as F
 BUCKET = "_range"
 
 
-RANGE_TARGET_BYTES = 128 * 1024 * 1024
+RANGE_ROWS = 1_000_000
 
 
-def default_bucket_count(spark, df: DataFrame | None = None) -> int:
-    """Four ranges per shuffle partition, so hashing ranges onto partitions stays
-    even, and at least one range per ~128 MB of input (Catalyst's size
-    estimate), so a range fits one task's memory at any scale."""
-    setting = str(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    by_partitions = 4 * (int(setting) if setting.isdigit() else 200)
-    by_size = 1
-    if df is not None:
-        try:
-            size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-            by_size = -(-size // RANGE_TARGET_BYTES)
-        except Exception:  # no estimate available: fall back to the partition rule
-            by_size = 1
-    # Capped so the cut points (carried in the plan) and the range table stay a few MB.
-    return max(1, by_partitions, min(by_size, 200_000))
+COARSE_RANGES = 500
+#: A range table of up to so many rows (a few dozen MB) is broadcast; a longer one is joined by a shuffle.
+BROADCAST_RANGES = 1_000_000
+
+
+def default_bucket_count(rows: DataFrame) -> int:
+    """Two ranges per shuffle partition, so hashing ranges onto partitions stays
+    even, and at least one range per ``RANGE_ROWS`` rows, so a range fits one task's
+    memory at any scale."""
+    setting = str(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    by_partitions = 2 * (int(setting) if setting.isdigit() else 200)
+    return max(1, by_partitions, -(-rows.count() // RANGE_ROWS))
 
 
 @dataclass(frozen=True)
 class ArrivalRanges:
-    """Cut points that split an arrival-order key into balanced, contiguous ranges."""
+    """Balanced, contiguous ranges of an arrival-order key.
+
+    ``splits`` are the coarse cut points.  ``pieces`` has, for each coarse range,
+    its least key, the width of a piece and the number of pieces; it's empty if the coarse
+    ranges are enough.
+    """
 
     splits: tuple[float, ...]
+    pieces: tuple[tuple[float, float, int], ...] = ()
 
     @classmethod
     def plan(cls, df: DataFrame, key: Column, buckets: int | None = None,
@@ -64,14 +69,26 @@ class ArrivalRanges:
         """Sample ``key`` (numeric, non-decreasing in arrival order) for cut points.
 
         ``df`` should be a cheap, column-pruned scan: only ``key`` is read.
+        Rows with an equal key share a range.
         """
-        n = buckets or default_bucket_count(df.sparkSession, df)
+        probe = df.select(key.cast("double").alias("_k")).where(F.col("_k").isNotNull())
+        n = buckets or default_bucket_count(probe)
         if n <= 1:
             return cls(())
-        probe = df.select(key.cast("double").alias("_k")).where(F.col("_k").isNotNull())
-        probs = [i / n for i in range(1, n)]
-        cuts = probe.approxQuantile("_k", probs, rel_error)
-        return cls(tuple(sorted(set(cuts))))
+        coarse = min(n, COARSE_RANGES)
+        cuts = probe.approxQuantile("_k", [i / coarse for i in range(1, coarse)], rel_error)
+        ranges = cls(tuple(sorted(set(cuts))))
+        if n <= COARSE_RANGES or not ranges.splits:
+            return ranges
+        found = {r[BUCKET]: r for r in ranges.assign(probe, F.col("_k")).groupBy(BUCKET)
+                 .agg(F.count(F.lit(1)).alias("rows"), F.min("_k").alias("lo"), F.max("_k").alias("hi")).collect()}
+        total = sum(r["rows"] for r in found.values())
+        pieces = []
+        for i in range(len(ranges.splits) + 1):
+            r = found.get(i)
+            count = -(-r["rows"] * n // total) if r and r["hi"] > r["lo"] else 1
+            pieces.append((r["lo"], (r["hi"] - r["lo"]) / count, count) if count > 1 else (0.0, 1.0, 1))
+        return cls(ranges.splits, tuple(pieces))
 
     def assign(self, df: DataFrame, key: Column, name: str = BUCKET) -> DataFrame:
         """Add the range number of each row as an int column ``name``."""
@@ -80,14 +97,20 @@ class ArrivalRanges:
         tmp = "_range_key"
         bucketizer = Bucketizer(splits=[float("-inf"), *self.splits, float("inf")],
                                 inputCol=tmp, outputCol=name + "_d", handleInvalid="keep")
-        keyed = df.withColumn(tmp, key.cast("double"))
-        return (bucketizer.transform(keyed)
-                .withColumn(name, F.col(name + "_d").cast("int"))
-                .drop(tmp, name + "_d"))
+        keyed = bucketizer.transform(df.withColumn(tmp, key.cast("double")))
+        number = F.col(name + "_d").cast("int")
+        if self.pieces:
+            lows, widths, counts = (list(column) for column in zip(*self.pieces))
+            firsts = [0, *accumulate(counts)]
+            piece = F.floor((F.col(tmp) - F.get(F.lit(lows), number)) / F.get(F.lit(widths), number)).cast("int")
+            inside = F.greatest(F.lit(0), F.least(piece, F.get(F.lit(counts), number) - 1))
+            # Null keys have a coarse range of their own after the last one.
+            number = F.get(F.lit(firsts), number) + F.coalesce(inside, F.lit(0))
+        return keyed.withColumn(name, number).drop(tmp, name + "_d")
 
     @property
     def count(self) -> int:
-        return len(self.splits) + 1
+        return sum(p[2] for p in self.pieces) or len(self.splits) + 1
 
 
 def dedup_in_ranges(df: DataFrame, bucket: str = BUCKET) -> DataFrame:
@@ -111,9 +134,8 @@ def _prior_table(summary: DataFrame, keys: list[str], bucket: str, value: str, h
 
 def _join_prior(df: DataFrame, prior: DataFrame, keys: list[str], bucket: str,
                 ranges: ArrivalRanges | None) -> DataFrame:
-    # Without keys the prior table has one row per range: its size is bounded by
-    # the range count, a parameter, so it is safe to broadcast.
-    if not keys and ranges is not None:
+    # Without keys the prior table has one row per range, so its size is known.
+    if not keys and ranges is not None and ranges.count <= BROADCAST_RANGES:
         prior = F.broadcast(prior)
     return df.join(prior, [*keys, bucket], "left")
 

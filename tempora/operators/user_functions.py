@@ -62,7 +62,7 @@ def window_apply(df: DataFrame, time_ms: str, size_ms: int, keys: list[str],
 class UserAggregate:
     """A user aggregate with create, add, merge and result steps, vectorised over groups.
 
-    * ``create()`` gives the accumulator of a group with no rows, as a dict.
+    * ``create()`` gives the accumulator that each group starts from, as a dict.
     * ``add(rows)`` folds rows into accumulators: it takes a pandas
       ``DataFrameGroupBy`` of rows and returns one accumulator row per group.
     * ``merge(accs)`` combines accumulators: it takes a ``DataFrameGroupBy``
@@ -110,7 +110,9 @@ def window_aggregate(df: DataFrame, group: list[str], agg: UserAggregate) -> Dat
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = [b for b in batches if len(b)]
         if parts:
-            accs = merged(parts)
+            # Every group starts from one fresh accumulator.
+            groups = pd.concat([p[group] for p in parts], ignore_index=True).drop_duplicates()
+            accs = merged([groups.assign(**agg.create()), *parts])
             out = agg.result(accs[acc_fields])
             yield pd.concat([accs[group].reset_index(drop=True), out.reset_index(drop=True)],
                             axis=1)[[*group, *out_fields]]

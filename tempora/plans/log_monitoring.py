@@ -365,7 +365,9 @@ def log_monitor_job(spark: SparkSession, tables_dir: str, detail_target: str | N
     errors per 5 s window under a 10 s watermark; store metric documents
     (id = window start); write alert rows (count > ``threshold``).
     """
-    records = broker.read_records(spark, records_path(tables_dir), topic=TOPIC)
+    if on_error not in ("drop", "fail", "quarantine"):
+        raise ValueError(f"on_error must be 'drop', 'fail' or 'quarantine', not {on_error!r}")
+    records = broker.read_records(prepare(spark), records_path(tables_dir), topic=TOPIC)
     detail_target = detail_target or work_folder(spark, "monitor-detail")
     metric_target = metric_target or work_folder(spark, "monitor-metrics")
     alert_path = alert_path or work_folder(spark, "monitor-alerts")

@@ -9,7 +9,7 @@ its own timestamp and sums payload lengths in UTF-16 code units per key and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,11 +38,16 @@ def load_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of text files as ``(seq, value)`` lines.
 
-    ``seq`` increases with the line position inside each file; across files
-    it follows the order of Spark's input splits.
+    ``seq`` follows the files' paths and the lines within each file.  Files may
+    be read in splits: a split's rank is the upper part of ``seq``.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    return lines.select(F.monotonically_increasing_id().alias("seq"), "value")
+    lines = (prepare(spark).read.option("recursiveFileLookup", "true").text(path)
+             .select("value", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_line"),
+                     F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start")))
+    splits = lines.select("_file", "_start").distinct().withColumn(
+        "_rank", F.row_number().over(Window.orderBy("_file", "_start")).cast("bigint"))
+    return lines.join(splits, ["_file", "_start"]).select(
+        (F.shiftleft("_rank", 33) + F.col("_line")).alias("seq"), "value")
 
 
 def classify_payload_lines(lines: DataFrame) -> DataFrame:
@@ -120,13 +125,16 @@ def payload_parse_quarantine(spark: SparkSession, tables_dir: str,
 
 
 def payload_window_job(spark: SparkSession, tables_dir: str, size: str = "2 seconds",
-                       on_error: str = "drop", quarantine_path: str | None = None) -> DataFrame:
+                       on_error: str = "drop", quarantine_path: str | None = None,
+                       text_path: str | None = None) -> DataFrame:
     """Payload size (UTF-16 units) and line count per timestamp key and 2 s window.
 
+    The lines come from the table, or from the folder of text files ``text_path``.
+
     ``on_error``: ``drop`` skips bad lines, ``fail`` stops at the first one,
     ``quarantine`` skips them and writes them to ``quarantine_path``.
     """
-    lines = load_lines(spark, tables_dir)
+    lines = read_text_lines(spark, text_path) if text_path else load_lines(spark, tables_dir)
     if on_error == "quarantine":
         write_quarantine(lines, quarantine_path or work_folder(spark, "payload-quarantine"))
         on_error = "drop"

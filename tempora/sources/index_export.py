@@ -126,9 +126,17 @@ def iso_timestamp(text: Column) -> Column:
 
 
 def parsed_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``_doc`` (the line as VARIANT, null when not JSON) and ``index_name``."""
-    v = F.try_parse_json(F.col(line))
-    return (lines.withColumn("_doc", v)
+    """Add ``_doc`` (the line as VARIANT, null when it isn't one JSON value) and ``index_name``.
+
+    The parser ignores what follows the first value.  So the line is parsed as
+    the first element of an array whose second and last element is its own hash.
+    ``explode`` keeps Catalyst from repeating the parse wherever ``_doc`` is used.
+    """
+    mark = F.md5(F.col(line))
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit(',"'), mark, F.lit('"]')))
+    whole = (F.try_variant_get("_framed", "$[1]", "string") == mark) & F.try_variant_get("_framed", "$[2]", "variant").isNull()
+    return (lines.select("*", F.explode(F.array(framed)).alias("_framed"))
+            .withColumn("_doc", F.when(whole, F.try_variant_get("_framed", "$[0]", "variant"))).drop("_framed")
             .withColumn("index_name", F.try_variant_get(F.col("_doc"), "$['_index']", "string")))
 
 

@@ -38,15 +38,20 @@ class BatchState:
         return f"{self.root}/{name}/v={version}"
 
     def read(self, name: str, before: int, schema: T.StructType) -> DataFrame:
-        """The version written by batch ``before - 1``; empty when there is none."""
+        """The version written by batch ``before - 1``; empty for the first batch.
+
+        A missing version fails the batch, as going on without it would give wrong results.
+        """
         version = before - 1
         path = self._path(name, version)
-        if version < 0 or not path_exists(self.spark, f"{path}/_SUCCESS"):
+        if version < 0:
             return self.spark.createDataFrame([], schema)
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            raise RuntimeError(f"state {path} is missing; restart the stream from an earlier checkpoint")
         return self.spark.read.schema(schema).parquet(path)
 
     def write(self, name: str, version: int, df: DataFrame) -> None:
-        df.coalesce(1).write.mode("overwrite").parquet(self._path(name, version))
+        df.write.mode("overwrite").parquet(self._path(name, version))
 
     def latest_version(self, name: str) -> int | None:
         """The newest complete version, by listing the state folder."""

@@ -1,108 +1,29 @@
-"""Streams over timed text lines and timed readings, on Spark's event-time watermark.
-
-* ``payload_window_stream``: payload size per timestamp key and 2 s window,
-  appended once per closed window.
-* ``early_firing_stream``: a running row count per 10 s window, published
-  every ``max_count`` rows, when the watermark passes each ``interval`` tick
-  and when the window closes.  State is kept per window with
-  ``applyInPandasWithState`` (one group per window start, so windows spread
-  over tasks) and an event-time timeout at the next tick or the close.
-  Spark's watermark moves once per micro-batch, so tick values count the
-  rows of the batches before the watermark passed the tick; count and final
-  values match the replay form when the same rows are accepted.
-"""
+"""Payload sizes over a stream of timed text lines, on Spark's event-time watermark."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tempora.functions.text import utf16_length
 from tempora.plans.payloads import parse_payload_lines
 
 
-def payload_window_stream(lines: DataFrame, size: str = "2 seconds") -> DataFrame:
-    """Streaming payload size (UTF-16 units) and count per (ts_ms key, window)."""
+#: Milliseconds of the first and last instant that a timestamp shows as a four-digit year.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def payload_window_stream(lines: DataFrame, size_ms: int = 2000) -> DataFrame:
+    """Streaming payload size (UTF-16 units) and count per (ts_ms key, window).
+
+    Times outside of the years 1 to 9999 count as the nearest of them for the
+    watermark; key and window start keep the written value.
+    """
     pairs = (parse_payload_lines(lines)
-             .withColumn("event_time", F.timestamp_millis("ts_ms"))
+             .withColumn("event_time", F.timestamp_millis(F.greatest(F.lit(FIRST_MS), F.least(F.col("ts_ms"), F.lit(LAST_MS)))))
              .withWatermark("event_time", "0 seconds"))
-    sized = pairs.groupBy(F.col("ts_ms").alias("key_ms"), F.window("event_time", size)).agg(
+    sized = pairs.groupBy(F.col("ts_ms").alias("key_ms"), F.window("event_time", f"{size_ms} milliseconds")).agg(
         F.sum(utf16_length(F.col("payload"))).cast("bigint").alias("size"),
         F.count(F.lit(1)).alias("count"))
-    return sized.select("key_ms", F.unix_millis(F.col("window.start")).alias("window_start"),
+    return sized.select("key_ms", F.expr(f"try_subtract(key_ms, pmod(key_ms, {size_ms}))").alias("window_start"),
                         "size", "count")
-
-
-FIRING_SCHEMA = T.StructType([
-    T.StructField("window_start", T.LongType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("fire_at", T.LongType()),
-    T.StructField("value", T.LongType()),
-])
-FIRING_STATE = T.StructType([
-    T.StructField("n", T.LongType()),
-    T.StructField("next_tick", T.LongType()),
-])
-
-
-def _fire(size_ms: int, interval_ms: int | None, max_count: int | None):
-    def fire(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        start = int(key[0])
-        last = start + size_ms - 1
-        out: list[tuple] = []
-        had_state = state.exists
-        n, next_tick = state.get if had_state else (0, None)
-        n = int(n)
-        next_tick = None if next_tick is None else int(next_tick)
-        wm = state.getCurrentWatermarkMs()
-
-        def passed_ticks(value: int) -> None:
-            nonlocal next_tick
-            while interval_ms and next_tick is not None and next_tick < last and next_tick <= wm:
-                out.append((start, "interval", next_tick, value))
-                next_tick += interval_ms
-
-        # Ticks the watermark passed since the last call count the rows seen before it.
-        passed_ticks(n)
-        closed = last <= wm
-        if not state.hasTimedOut and not closed:
-            rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq")
-            rows = rows.sort_values("seq")
-            if n == 0 and len(rows) and interval_ms:
-                t1 = int(rows["event_ms"].iloc[0])
-                next_tick = t1 - (t1 % interval_ms) + interval_ms
-            for seq in rows["seq"]:
-                n += 1
-                if max_count and n % max_count == 0:
-                    out.append((start, "count", int(seq), n))
-            # A tick already behind the watermark when the window opened counts its first row.
-            passed_ticks(min(n, 1))
-        if closed:
-            # Rows arriving after the close are late and dropped; close once.
-            if had_state:
-                out.append((start, "final", last, n))
-                state.remove()
-        else:
-            due = [last] + ([next_tick] if interval_ms and next_tick is not None and next_tick < last
-                            else [])
-            state.update((n, next_tick))
-            state.setTimeoutTimestamp(min(due) + 1)
-        yield pd.DataFrame(out, columns=FIRING_SCHEMA.fieldNames())
-    return fire
-
-
-def early_firing_stream(readings: DataFrame, size_ms: int = 10_000, interval_ms: int | None = 7000,
-                        max_count: int | None = 3) -> DataFrame:
-    """Early, periodic and final window counts over a stream of ``(seq, event_ms)`` readings."""
-    framed = (readings.select("seq", "event_ms")
-              .withColumn("event_time", F.timestamp_millis("event_ms"))
-              .withWatermark("event_time", "0 seconds")
-              .withColumn("window_start", F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(size_ms))))
-    return framed.groupBy("window_start").applyInPandasWithState(
-        _fire(size_ms, interval_ms, max_count), FIRING_SCHEMA, FIRING_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)

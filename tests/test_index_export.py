@@ -91,3 +91,16 @@ def test_empty_path_and_missing_mapping_fail(spark):
         index_exports.export_table(lines, mappings, "missing_index", "exports/x")
     with pytest.raises(ValueError):
         index_exports.export_table(lines, mappings, "weblog", "")
+
+
+def test_lines_that_are_not_one_object_are_bad(spark):
+    good = '{"_id": "1", "_index": "weblog", "_source": {"uuid": "u"}}'
+    lines = [good, f" {good} ", f"{good} garbage", good + good, good + "}", f"{good}, 1", f"[{good}]", "null", "", None]
+    rows = [("exports/weblog/a.jsonl", i, line) for i, line in enumerate(lines)]
+    table = spark.createDataFrame(rows, "file_path string, line_no int, line string")
+    schemas = ix.load_mappings(spark.createDataFrame([("weblog", json.dumps(MAPPING))], "index_name string, mapping string"))
+    checked = ix.validate_lines(table, schemas)
+    status = [r["status"] for r in checked.orderBy("line_no").collect()]
+    assert status == ["ok", "ok", *["bad_json"] * 8]
+    plan = checked.where("status = 'ok'")._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("parsejson") + plan.count("parse_json") <= 2

@@ -62,3 +62,23 @@ def test_watermark_plan_has_no_single_partition_window_over_rows(spark):
     for i in singles:
         child = next(line for line in lines[i + 1:] if line.strip(" :+-").strip())
         assert "HashAggregate" in child or "ShuffleQueryStage" in child, child
+
+
+def test_many_ranges_stay_balanced(spark):
+    df = spark.range(1_000_000).select((F.col("id") * 7).alias("seq"))
+    ranges = ArrivalRanges.plan(df, F.col("seq"), 5000)
+    ranged = ranges.assign(df, F.col("seq"))
+    sizes = ranged.groupBy("_range").agg(F.count("*").alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")).orderBy("_range").collect()
+    assert len(sizes) >= 4500 and max(r["n"] for r in sizes) <= 2 * 1_000_000 / 5000
+    assert all(a["hi"] < b["lo"] for a, b in zip(sizes, sizes[1:]))
+    assert sizes[-1]["_range"] < ranges.count
+
+
+@pytest.mark.parametrize("buckets", [700])
+def test_split_ranges_keep_results(spark, buckets):
+    pdf = _frame(7, 3000)
+    df = spark.createDataFrame(pdf)
+    ranges = ArrivalRanges.plan(df, F.col("seq"), buckets)
+    assert ranges.pieces
+    got = ordinal(ranges.assign(df, F.col("seq")), ["seq"], "pos", ranges=ranges).orderBy("seq")
+    assert [r["pos"] for r in got.select("pos").collect()] == list(range(3000))

@@ -7,6 +7,7 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from tables import log_record_rows, readings_table, stage_batches, stage_files
 
@@ -145,24 +146,29 @@ def test_early_firing_stream_equals_replay(spark):
         assert sorted(tuple(r) for r in job.results().collect()) == want
 
 
-def test_state_early_firing_counts_and_finals_match_replay(spark):
-    from tempora.streaming import timed_streams
+def test_payload_stream_survives_extreme_times(spark):
+    from tempora.plans.payloads import LINE_SCHEMA
+    from tempora.streaming.timed_streams import payload_window_stream
 
-    # In-order readings one second apart, starting well after epoch zero.
-    rows = [(i, 700_000 + i * 1000, "ch-0", i % 7) for i in range(101)]
-    tables = readings_table(spark, rows)
-    replay = [r for r in tr.early_firing_window_job(spark, tables).collect() if r["reason"] != "interval"]
-    folder = tempfile.mkdtemp(prefix="tempora-state-firing-")
-    stage_files(tr.load_readings(spark, tables), ["seq"], f"{folder}/in", 4)
-    stream = (spark.readStream.schema(tr.READING_SCHEMA).option("maxFilesPerTrigger", 1)
-              .parquet(f"{folder}/in"))
-    query = (timed_streams.early_firing_stream(stream).writeStream.format("memory")
-             .queryName("state_firing").option("checkpointLocation", f"{folder}/cp")
-             .outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination()
-    got = spark.sql("select * from state_firing where reason <> 'interval'").collect()
-    counts = sorted(tuple(r) for r in got if r["reason"] == "count")
-    assert counts == sorted(tuple(r) for r in replay if r["reason"] == "count")
-    finals = {tuple(r) for r in got if r["reason"] == "final"}
-    assert finals <= {tuple(r) for r in replay if r["reason"] == "final"}
-    assert len(finals) >= 9
+    folder = tempfile.mkdtemp(prefix="tempora-extreme-times-")
+    rows = [(1, "1000,ab"), (2, "9000000000000000000,x"), (3, "-9000000000000000000,xyz"), (4, "1000,c")]
+    spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.parquet(f"{folder}/in")
+    stream = payload_window_stream(spark.readStream.schema(LINE_SCHEMA).parquet(f"{folder}/in"))
+    (stream.writeStream.format("parquet").option("path", f"{folder}/out").option("checkpointLocation", f"{folder}/cp")
+     .trigger(availableNow=True).start().awaitTermination())
+    got = {tuple(r) for r in spark.read.schema(stream.schema).parquet(f"{folder}/out").collect()}
+    assert {(1000, 0, 3, 2), (-9000000000000000000, -9000000000000000000, 3, 1)} <= got
+
+
+def test_missing_state_fails(spark):
+    from pyspark.sql import types as T
+
+    from tempora.streaming.state import BatchState
+
+    schema = T.StructType([T.StructField("n", T.LongType())])
+    state = BatchState(spark, tempfile.mkdtemp(prefix="tempora-state-"))
+    assert state.read("windows", 0, schema).count() == 0
+    state.write("windows", 0, spark.range(3).toDF("n"))
+    assert state.read("windows", 1, schema).count() == 3
+    with pytest.raises(RuntimeError, match="missing"):
+        state.read("windows", 2, schema)

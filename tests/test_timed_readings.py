@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import types as T
 from tables import payload_table, profiles_table, readings_table
 
+from tempora.operators.user_functions import UserAggregate, window_aggregate
 from tempora.plans import payloads, profile_tables
 from tempora.plans import timed_readings as tr
 
@@ -97,9 +100,9 @@ def test_line_field_explode(spark):
 
 
 def test_table_sql_job_and_scans(spark):
-    folder = profiles_table(spark, [("2020", "gary", 33)] * 3 + [(" tier-a ", None, -1)])
+    folder = profiles_table(spark, [("2020", "Mira", 33)] * 3 + [(" tier-a ", None, -1)])
     rows = profile_tables.table_sql_job(spark, folder).collect()
-    assert [tuple(r) for r in rows].count(("gary", 33, "2020")) == 3
+    assert [tuple(r) for r in rows].count(("Mira", 33, "2020")) == 3
     assert rows[0].__fields__ == ["name", "age", "info"]
     assert profile_tables.scan_record_count(spark, folder).first()["records_consumed"] == 4
     projected = profile_tables.projected_scan_job(spark, folder)
@@ -127,3 +130,25 @@ def test_window_moments_match_numpy(spark):
         assert got[key]["readings"] == len(values)
         assert got[key]["mean_value"] == pytest.approx(np.mean(values))
         assert got[key]["stddev_value"] == pytest.approx(np.std(values))
+
+
+def test_text_files_are_read_in_path_order(spark, scratch):
+    folder = f"{scratch}/text-lines"
+    for name, lines in (("b", ["3000,x"]), ("a", [f"{1000 + i},{'y' * 50}" for i in range(200)]), ("c", ["1000,late"] * 3)):
+        os.makedirs(f"{folder}/{name}")
+        with open(f"{folder}/{name}/part.txt", "w", encoding="utf-8") as out:
+            out.write("\n".join(lines))
+    values = [r["value"] for r in payloads.read_text_lines(spark, folder).orderBy("seq").collect()]
+    assert values == [*(f"{1000 + i},{'y' * 50}" for i in range(200)), "3000,x", *["1000,late"] * 3]
+    result = payloads.payload_window_job(spark, "", text_path=folder)
+    assert {r["key_ms"]: r["count"] for r in result.collect() if r["key_ms"] in (1000, 3000)} == {1000: 1, 3000: 1}
+
+
+def test_user_aggregate_starts_from_create(spark):
+    """A sum that starts at 100 counts the start once per group, however many tasks hold its rows."""
+    total = UserAggregate(lambda: {"total": 100}, lambda rows: rows[["v"]].sum().rename(columns={"v": "total"}),
+                          lambda accs: accs[["total"]].sum(), lambda accs: accs,
+                          T.StructType([T.StructField("total", T.LongType())]), T.StructType([T.StructField("total", T.LongType())]))
+    rows = spark.range(1000).selectExpr("id % 3 as k", "id as v").repartition(7)
+    assert {r["k"]: r["total"] for r in window_aggregate(rows, ["k"], total).collect()} == {
+        k: 100 + sum(range(k, 1000, 3)) for k in range(3)}
