@@ -17,7 +17,8 @@ def payload_window_stream(lines: DataFrame, size_ms: int = 2000) -> DataFrame:
     """Streaming payload size (UTF-16 units) and count per (ts_ms key, window).
 
     Times outside of the years 1 to 9999 count as the nearest of them for the
-    watermark; key and window start keep the written value.
+    watermark; key and window start keep the written value.  Spark's watermark
+    starts in 1970, so lines of earlier windows are late and dropped.
     """
     pairs = (parse_payload_lines(lines)
              .withColumn("event_time", F.timestamp_millis(F.greatest(F.lit(FIRST_MS), F.least(F.col("ts_ms"), F.lit(LAST_MS)))))
