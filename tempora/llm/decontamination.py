@@ -124,9 +124,13 @@ class ItemIndex:
                     allowed = edits_allowed(len(self.words[item]))
                     begin = max(int(starts[s]) - allowed - 4, int(firsts[text[s]]))
                     end = min(int(starts[s]) + len(self.words[item]) + allowed + 4, int(firsts[text[s] + 1]))
-                    edits = least_edits(self.words[item], words[begin:end])
-                    if edits <= allowed:
-                        found[near[0], item] = min(edits, found.get((near[0], item), edits))
+                    # Each of the item's words that the window lacks costs an edit, so most windows need no exact distance.
+                    missing = np.isin(self.words[item], words[begin:end], invert=True).sum()
+                    best = found.get((near[0], item), allowed + 1)
+                    if missing < best:
+                        edits = least_edits(self.words[item], words[begin:end])
+                        if edits < best:
+                            found[near[0], item] = edits
         return [(t, i, e) for (t, i), e in sorted(found.items())]
 
 
