@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.llm.components import connected_components
-from tempora.llm.tables import DOCUMENT_COLUMNS, read_table, stored, texts_of
+from tempora.llm.tables import DOCUMENT_COLUMNS, read_table, small_side, stored, texts_of
 from tempora.llm.text_arrays import LOWER, mix, run_hashes, span_hashes, text_batches, word_spans
 
 SHINGLE_WORDS = 5
@@ -117,14 +117,9 @@ def confirm(pairs: DataFrame, texts: DataFrame, percent: int = 75) -> DataFrame:
     return both.select("a", "b", "left", "right").mapInPandas(similar, "a long, b long")
 
 
-def named_texts(ids: DataFrame, texts: DataFrame, most: int = 4_000_000) -> DataFrame:
-    """The texts of the documents in ``ids``, one each.
-
-    Up to ``most`` ids are broadcast, so the other texts aren't shuffled; more are joined by a shuffle.
-    """
-    ids = stored(ids.distinct())
-    side = F.broadcast(ids) if ids.count() <= most else ids
-    return stored(texts.join(side, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+def named_texts(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of the documents in ``ids``, one each."""
+    return stored(texts.join(small_side(ids.distinct()), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def remaining_links(members: DataFrame, texts: DataFrame, percent: int = 75, block: int = 512) -> DataFrame:

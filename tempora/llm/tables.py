@@ -28,3 +28,12 @@ def stored(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder, so lost executors don't undo it."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def small_side(ids: DataFrame, most: int = 4_000_000) -> DataFrame:
+    """``ids``, a few numbers a row, ready to be joined with a large table.
+
+    Up to ``most`` rows are broadcast, so the large table isn't shuffled; more are joined by a shuffle.
+    """
+    ids = stored(ids)
+    return F.broadcast(ids) if ids.count() <= most else ids
