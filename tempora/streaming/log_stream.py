@@ -101,17 +101,20 @@ class LogMonitor:
     windows, and store a metric document (and an alert row above
     ``threshold``) for every window the batch closes.  ``close_all`` ends a
     finite input: it stores the windows still open, as end of input closes
-    all windows.
+    all windows.  With ``emitted_path``, every emitted metric row is also kept
+    as it is, so a window that was emitted twice would show.
     """
 
     def __init__(self, spark: SparkSession, detail_target: str, metric_target: str,
                  state_root: str, alert_path: str | None = None, size_ms: int = 5000,
-                 delay_ms: int = 10_000, threshold: int = 5, batch_size: int = 1000):
+                 delay_ms: int = 10_000, threshold: int = 5, batch_size: int = 1000,
+                 emitted_path: str | None = None):
         self.spark = spark
         self.detail_target = detail_target
         self.metric_target = metric_target
         self.state = BatchState(spark, state_root)
         self.alert_path = alert_path
+        self.emitted_path = emitted_path
         self.size_ms = size_ms
         self.delay_ms = delay_ms
         self.threshold = threshold
@@ -124,6 +127,8 @@ class LogMonitor:
         if self.alert_path:
             log_monitoring.alerts(metrics, self.threshold).write.mode("overwrite").parquet(
                 f"{self.alert_path}/batch={tag}")
+        if self.emitted_path:
+            metrics.write.mode("overwrite").parquet(f"{self.emitted_path}/batch={tag}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         offsets = self.state.read("offsets", batch_id, OFFSETS_SCHEMA)
@@ -188,3 +193,7 @@ class LogMonitor:
     def stored_metrics(self) -> DataFrame:
         return log_monitoring.stored_metrics(self.spark, self.metric_target).select(
             "time", "interval", "count")
+
+    def emitted_metrics(self) -> DataFrame:
+        """All metric rows in ``emitted_path``, with no copies removed."""
+        return self.spark.read.parquet(f"{self.emitted_path}/batch=*").select("time", "interval", "count")

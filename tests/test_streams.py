@@ -68,7 +68,7 @@ def test_log_monitor_restart_equals_replay(spark):
         folder = tempfile.mkdtemp(prefix="tempora-monitor-")
         parts = stage_files(records, broker.ARRIVAL_ORDER, f"{folder}/staged", 5)
         monitor = log_stream.LogMonitor(spark, f"{folder}/detail", f"{folder}/metrics",
-                                        f"{folder}/state")
+                                        f"{folder}/state", emitted_path=f"{folder}/emitted")
         os.makedirs(f"{folder}/source")
         for chunk in (parts[:stop_after], parts[stop_after:]):
             for path in chunk:
@@ -78,6 +78,7 @@ def test_log_monitor_restart_equals_replay(spark):
         monitor.close_all()
         got = sorted(tuple(r) for r in monitor.stored_metrics().collect())
         assert got == want
+        assert sorted(tuple(r) for r in monitor.emitted_metrics().collect()) == want
         details = documents.read_documents(spark, f"{folder}/detail", documents.DETAIL_INDEX)
         assert details.count() == lm.log_event_parse(spark, tables).count()
 
