@@ -42,16 +42,15 @@ def error_window_stream(records: DataFrame, size: str = "5 seconds", delay: str
                         threshold: int | None = None) -> DataFrame:
     """Streaming error count per tumbling window, appended once per closed window.
 
-    Redelivered copies count once: the window state keeps the identities of
-    its error records (bounded by one window's errors) rather than putting a
-    de-duplication step in front, which would drop rows behind the
-    watermark even while their window is still open.
+    Redelivered copies count once.  A first aggregate keeps one small state row
+    per error record of an open window, and one for all its other events, which
+    only advance the watermark; a second one counts the records.
     """
     events = parsed_stream(records).withWatermark("time", delay)
     identity = F.struct(*[F.col(c) for c in broker.IDENTITY])
-    counts = (events.groupBy(F.window("time", size))
-              .agg(F.size(F.collect_set(F.when(log_lines.is_error("type"), identity)))
-                   .cast("bigint").alias("count")))
+    errors = (events.groupBy(F.window("time", size), F.when(log_lines.is_error("type"), identity).alias("record"))
+              .agg(F.count(F.lit(1)).alias("copies")))
+    counts = errors.groupBy(F.window(F.window_time("window"), size)).agg(F.count("record").alias("count"))
     out = counts.where(F.col("count") > 0).select(F.col("window.start").alias("window_start"),
                                                   "count")
     if threshold is not None:
