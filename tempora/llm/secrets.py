@@ -18,6 +18,10 @@ from tempora.llm.columns import matches
 from tempora.llm.tables import SPACE, texts_of
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_=\-])[A-Za-z0-9+/_=\-]{16,}+"
+#: The forms that common providers give their keys.
+KNOWN_FORM = (r"^(?:A[KS]IA[A-Z0-9]{16}$|gh[oprsu]_[A-Za-z0-9]{36}|github_pat_[A-Za-z0-9]{22}_|glpat-[A-Za-z0-9_\-]{20}|xox[abeprs]-[A-Za-z0-9]{10}|"
+              r"[rs]k_(?:live|test)_[A-Za-z0-9]{16}|AIza[A-Za-z0-9_\-]{35}$|npm_[A-Za-z0-9]{36}|hf_[A-Za-z]{34}$|eyJhbGciO)")
+_NAME = r"(?:token|secret|passw|api.?key|credential|auth)"
 FEATURES = ["length", "transitions", "digits", "capitals", "variety", "dictionary", "assigned", "quoted", "named", "sample", "test_path"]
 
 
@@ -50,8 +54,9 @@ def candidates(docs: DataFrame, dictionary: list[str], path: str = "source") ->
         share("[^0-9]").alias("digits"), share("[^A-Z]").alias("capitals"),
         (F.size(F.array_distinct(F.split("value", ""))) / F.length("value")).alias("variety"),
         (F.aggregate(known, F.lit(0), lambda n, w: n + F.length(w)) / F.length("value")).alias("dictionary"),
-        flag("before", r"[=:]\s*[\"']?$").alias("assigned"), flag("before", r"[\"']$").alias("quoted"),
-        flag("before", r"(?i)(?:token|secret|passw|api.?key|credential|auth)").alias("named"),
+        (F.col("before").rlike(r"[=:]\s*[\"']?$") | F.col("value").rlike("^[A-Za-z0-9_\\-]+=[^=]")).cast("double").alias("assigned"),
+        flag("before", r"[\"']$").alias("quoted"),
+        (F.col("before").rlike(f"(?i){_NAME}") | F.col("value").rlike(f"(?i)^[A-Za-z0-9_\\-]*{_NAME}[A-Za-z0-9_\\-]*=[^=]")).cast("double").alias("named"),
         (F.col("before").rlike("(?i)example|sample|dummy") | F.col("value").rlike("(?i)example|x{6}")).cast("double").alias("sample"),
         flag("path", r"(?i)(?:^|[/_.\-])(?:tests?|docs?|examples?|fixtures?)(?:[/_.\-]|$)").alias("test_path"))
 
@@ -74,9 +79,13 @@ def train_filter(findings: DataFrame, most_rows: int = 20_000, trees: int = 30,
 
 
 def real_secrets(found: DataFrame, forest: RandomForestClassificationModel | None, threshold: float = 0.5) -> DataFrame:
-    """The candidates that the forest takes for secrets: doc_id, start, end, value_sha256, score; all, with score 1, without a forest."""
+    """The candidates that the forest takes for secrets: doc_id, start, end, value_sha256, score; all, with score 1, without a forest.
+
+    A value in the form of a provider's keys is a secret whatever the forest has learned, unless it's marked as a sample.
+    """
     if forest is None:
         scored = found.withColumn("score", F.lit(1.0))
     else:
-        scored = forest.transform(_assembled(found)).withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
+        known = F.col("value").rlike(KNOWN_FORM) & (F.col("sample") == 0)
+        scored = forest.transform(_assembled(found)).withColumn("score", F.when(known, 1.0).otherwise(F.get(vector_to_array("probability"), F.lit(1))))
     return scored.where(F.col("score") >= threshold).select("doc_id", "start", "end", F.sha2("value", 256).alias("value_sha256"), "score")
