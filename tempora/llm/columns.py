@@ -11,7 +11,7 @@ def let(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """All matches of ``pattern`` in order: start and end in characters (end exclusive) and value.
 
     The text between the matches gives their places, as Spark's regular

@@ -66,6 +66,15 @@ def test_a_word_that_reveals_a_value_is_a_span(spark):
     assert redact(docs, result).where("doc_id = 9").first()["text"] == texts[9]
 
 
+def test_a_word_far_from_rare_values_reveals_their_kind(spark):
+    filler = "plain words about items of the shop " * 20
+    texts = [f"Zorblax, hello. {filler}write to person{i}@example.org or (zorblax)." for i in range(5)] + [f"hello. {filler}write or call {i}" for i in range(200)]
+    rows = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    for text, row in zip(texts, rows):
+        words = [tuple(map(int, s.split(":")[1:])) for s in row["spans"].split(",") if s.startswith("word")]
+        assert [text[a:b].lower() for a, b in words] == ["zorblax"] * (2 if row["n_email"] else 0)
+
+
 def test_odd_and_empty_tables(odd_docs, no_docs):
     assert find_personal_data(odd_docs).count() == odd_docs.count()
     assert find_personal_data(no_docs).count() == 0
