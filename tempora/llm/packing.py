@@ -3,7 +3,8 @@
 Every task reads its documents in shards of about ``shard_tokens`` tokens and
 builds a BM25 index over each shard.  A window starts with an unused document;
 the index returns its best unused neighbours, which fill the window in order of
-their score.  A document that doesn't fit is cut, and its rest stays available,
+their score.  When they run out, the next unused document brings its own neighbours.
+A document that doesn't fit is cut, and its rest stays available,
 so only the last window of a task can be short.
 """
 
@@ -93,6 +94,7 @@ def pack_shard(index: Bm25Index, tokens: np.ndarray, window: int, room: int) ->
     while True:
         while queue and not unused[queue[-1]]:
             queue.pop()
+        alone = not queue
         if queue:
             doc = queue.pop()
         else:
@@ -110,7 +112,7 @@ def pack_shard(index: Bm25Index, tokens: np.ndarray, window: int, room: int) ->
             placed[doc] += length
             room -= length
             unused[doc] = placed[doc] < tokens[doc]
-            if begins and room:
+            if (begins or alone) and room:
                 queue = index.neighbours(doc, unused)[::-1].tolist()
 
 

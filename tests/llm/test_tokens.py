@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from tempora.llm.packing import pack_documents
+from tempora.llm.packing import Bm25Index, pack_documents, pack_shard
 from tempora.llm.token_counts import count_tokens
 
 ODD = ["", "<|endoftext|>", "a <|endoftext|> b", "it's  we'll  x   y '!s don't.'s", "\n\n  a \t b  ", "x" * 3000, "a　 b", "1234 5.6,7 " * 20,
@@ -60,6 +60,12 @@ def test_similar_documents_share_a_window(spark, tokenizer):
     assert sum(len(found) == 1 for found in windows.values()) >= 0.7 * len(windows)
 
 
+def test_a_document_taken_within_a_window_brings_its_neighbours():
+    words = np.array([1, 2, 3, 2], np.uint64) << np.uint64(24)
+    order = [doc for doc, *_ in pack_shard(Bm25Index(words, np.arange(5)), np.full(4, 3), 12, 0)]
+    assert order == [0, 1, 3, 2]
+
+
 def test_odd_and_empty_tables(odd_docs, no_docs, tokenizer):
     assert count_tokens(odd_docs, tokenizer).count() == odd_docs.count()
     packed = pack_documents(odd_docs, tokenizer)
