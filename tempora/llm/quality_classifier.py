@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.llm.tables import DOCUMENT_COLUMNS, read_table, stored, texts_of
@@ -73,13 +73,16 @@ def text_statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     ])
 
 
+def _column_statistics(texts: pa.Array) -> np.ndarray:
+    """One row of ``STATISTICS`` per text of an Arrow column."""
+    return np.concatenate([np.zeros((0, len(STATISTICS))), *(text_statistics(data, offsets) for _, data, offsets in text_batches(texts))])
+
+
 def document_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the ``STATISTICS`` of each whole text; a null text counts as empty."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros((0, len(STATISTICS)))]
-            found += [text_statistics(data, offsets) for _, data, offsets in text_batches(batch.column(1))]
-            table = np.concatenate(found)
+            table = _column_statistics(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(table[:, i]) for i in range(len(STATISTICS)))],
                                              names=["doc_id", *STATISTICS])
 
@@ -134,6 +137,16 @@ class QuadraticDiscriminant:
         return 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -500, 500)))
 
 
+def _held_out(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 0
+
+
+def _learned(statistics: DataFrame, labels: DataFrame, folds: int) -> QuadraticDiscriminant:
+    """The model of the labelled documents that aren't held out."""
+    known = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("quality").alias("quality"))
+    return QuadraticDiscriminant.fit(statistics.where(~_held_out(folds)).join(known, "doc_id"), "quality")
+
+
 def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, folds: int = 5) -> DataFrame:
     """Quality score of every document: doc_id, held_out, score, predicted.
 
@@ -145,9 +158,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
     gives a repeated row.
     """
     statistics = stored(document_statistics(docs))
-    held_out = F.crc32(F.col("doc_id").cast("string")) % folds == 0
-    known = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("quality").alias("quality"))
-    model = QuadraticDiscriminant.fit(statistics.where(~held_out).join(known, "doc_id"), "quality")
+    model = _learned(statistics, labels, folds)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,7 +166,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(table))], names=["doc_id", "score"])
 
     return (statistics.mapInArrow(rows, "doc_id long, score double")
-            .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+            .select("doc_id", F.coalesce(_held_out(folds), F.lit(False)).alias("held_out"), "score",
                     (F.col("score") >= threshold).cast("int").alias("predicted")))
 
 
@@ -164,10 +175,16 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, folds: int = 5) -> DataFrame:
     """The documents that the classifier predicts to be good, with the columns of a document table.
 
-    Rows without a doc_id are left out, as no decision can refer to them.
+    Each row is judged by its own text, so rows without a doc_id or with a repeated one count like any other.
     """
-    good = score_documents(docs, labels).where("predicted = 1").select("doc_id").distinct()
-    return docs.select(*DOCUMENT_COLUMNS).join(good, "doc_id", "left_semi")
+    model = _learned(stored(document_statistics(docs)), labels, folds)
+    rows = docs.select(*DOCUMENT_COLUMNS)
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.score(_column_statistics(batch.column(1))) >= threshold))
+
+    return rows.mapInArrow(good, rows.schema)

@@ -67,7 +67,7 @@ def test_classifier_on_held_out_labels(spark):
 def test_odd_and_empty_tables(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(1, 1), (1, 0), (None, 1), (2, None), (3, 0), (4, 0), (5, 1), (6, 1)], "doc_id long, quality int")
     assert score_documents(odd_docs, labels).count() == odd_docs.count()
-    assert keep_good_documents(odd_docs, labels.where("false")).count() == odd_docs.where("doc_id is not null").count()
+    assert keep_good_documents(odd_docs, labels.where("false")).count() == odd_docs.count()
     assert score_documents(no_docs, labels).count() == keep_good_documents(no_docs, labels).count() == 0
     assert judge_documents(odd_docs, labels.where("quality = 1")).count() == odd_docs.count()
     assert judge_documents(no_docs, labels.where("false")).count() == 0
