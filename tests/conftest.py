@@ -3,14 +3,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from tempora.session import build_session
 
-TABLES = ["log_records", "payload_lines", "timed_values", "profiles", "export_lines",
-          "index_mappings"]
-
 
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01 and sf0.1 (required, no default)."""
@@ -38,13 +34,6 @@ def scratch():
     return tempfile.mkdtemp(prefix="tempora-scratch-")
 
 
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"create view {t} as select * from '{folder}/{t}.parquet'")
-    return con
-
-
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")

@@ -7,8 +7,19 @@ import json
 import math
 from decimal import Decimal
 
+import duckdb
 import pandas as pd
 
+TABLES = ["log_records", "payload_lines", "timed_values", "profiles", "export_lines",
+          "index_mappings", "topic_records"]
+
+
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"create view {t} as select * from '{folder}/{t}.parquet'")
+    return con
+
 
 def _norm(value):
     if value is None:

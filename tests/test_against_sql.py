@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import duck_for
-from frames import diff, duck_rows, spark_rows
+from frames import diff, duck_for, duck_rows, spark_rows
 
 from tempora.plans import (index_exports, index_exports_sql, log_monitoring, log_monitoring_sql,
                            log_user_functions, log_user_functions_sql, payloads, payloads_sql,
