@@ -13,7 +13,7 @@ holding the ``log_records`` table; the sink jobs also take a target folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.functions.time import interval_ms, render_seconds
@@ -62,7 +62,7 @@ def event_documents(records: DataFrame, on_error: str = "drop") -> DataFrame:
 
 
 def watermarked_events(records: DataFrame, size_ms: int, delay_ms: int,
-                       extra: list[str] | None = None, lateness_ms: int = 0,
+                       extra: list[str | Column] | None = None, lateness_ms: int = 0,
                        ranges: ArrivalRanges | None = None,
                        prior_max_ms: int | None = None) -> DataFrame:
     """Parsed events in arrival order with their watermark, window and lateness status.

@@ -13,7 +13,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
 
@@ -94,3 +94,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/tempora/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` kept under the checkpoint root, for a small result that several steps read."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

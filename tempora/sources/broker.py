@@ -21,25 +21,31 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("record_ts", T.TimestampType()),
 ])
 
+#: The same for brokers whose partition numbers are longs.
+LONG_PARTITION_SCHEMA = T.StructType([
+    T.StructField(f.name, T.LongType() if f.name == "partition_id" else f.dataType) for f in RECORD_SCHEMA.fields])
+
 IDENTITY = ["topic", "partition_id", "record_offset"]
 ARRIVAL_ORDER = ["record_ts", "partition_id", "record_offset"]
 
 
-def read_records(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
+def read_records(spark: SparkSession, path: str, topic: str | None = None,
+                 schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
     """Read a table of broker records with its fixed schema, optionally one topic.
 
     The topic filter reaches the Parquet scan as a pushed filter.
     """
-    df = spark.read.schema(RECORD_SCHEMA).parquet(path)
+    df = spark.read.schema(schema).parquet(path)
     if topic is not None:
         df = df.where(F.col("topic") == topic)
     return df
 
 
 def read_record_stream(spark: SparkSession, path: str, topic: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
     """Read a folder of broker-record Parquet files as a stream."""
-    reader = spark.readStream.schema(RECORD_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.parquet(path)

@@ -9,7 +9,7 @@ import tempfile
 from tempora.plans.payloads import LINE_SCHEMA
 from tempora.plans.profile_tables import T1_SCHEMA
 from tempora.plans.timed_readings import READING_SCHEMA
-from tempora.sources.broker import RECORD_SCHEMA
+from tempora.sources.broker import LONG_PARTITION_SCHEMA, RECORD_SCHEMA
 
 
 def table_folder(spark, **tables) -> str:
@@ -37,6 +37,20 @@ def records_table(spark, lines, **kw) -> str:
     return table_folder(spark, log_records=(log_record_rows(lines, **kw), RECORD_SCHEMA))
 
 
+def timed_records(rows: list[tuple], start: dt.datetime = dt.datetime(2026, 3, 2)) -> list[tuple]:
+    """Records of one partition for made-up events ``(arrival second, event second, type[, key[, content]])``."""
+    out = []
+    for offset, (arrival, event, kind, *more) in enumerate(rows):
+        key, content = (*more, *("svc", "x")[len(more):])
+        line = f"{start + dt.timedelta(seconds=event):%Y-%m-%d %H:%M:%S},{kind},{content}"
+        out.append((None if key is None else key.encode(), line.encode(), "access_log", 0, offset, start + dt.timedelta(seconds=arrival)))
+    return out
+
+
+def topic_table(spark, rows: list[tuple]) -> str:
+    return table_folder(spark, topic_records=(rows, LONG_PARTITION_SCHEMA))
+
+
 def readings_table(spark, rows) -> str:
     return table_folder(spark, timed_values=(rows, READING_SCHEMA))
 

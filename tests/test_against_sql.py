@@ -7,10 +7,12 @@ from frames import diff, duck_for, duck_rows, spark_rows
 
 from tempora.plans import (index_exports, index_exports_sql, log_monitoring, log_monitoring_sql,
                            log_user_functions, log_user_functions_sql, payloads, payloads_sql,
-                           profile_tables, profile_tables_sql, timed_readings, timed_readings_sql)
+                           profile_tables, profile_tables_sql, timed_readings, timed_readings_sql,
+                           topic_monitoring, topic_monitoring_sql)
 
 lm, lms = log_monitoring, log_monitoring_sql
 tr, trs = timed_readings, timed_readings_sql
+tm, tms = topic_monitoring, topic_monitoring_sql
 
 CASES = [
     (lm.kafka_record_decode, lms.KAFKA_RECORD_DECODE_SQL),
@@ -31,6 +33,9 @@ CASES = [
     (lm.error_metric_index_job, lms.ERROR_METRIC_INDEX_SQL),
     (lm.metric_doc_upsert, lms.METRIC_DOC_UPSERT_SQL),
     (lm.log_monitor_job, lms.LOG_MONITOR_SQL),
+    (tm.error_incidents, tms.ERROR_INCIDENTS_SQL),
+    (tm.watermark_delay_report, tms.WATERMARK_DELAY_REPORT_SQL),
+    (tm.access_status_windows, tms.ACCESS_STATUS_WINDOWS_SQL),
     (log_user_functions.row_function, log_user_functions_sql.ACCESS_REQUESTS_SQL),
     (log_user_functions.window_apply, log_user_functions_sql.SERVICE_WINDOW_SUMMARY_SQL),
     (tr.ascending_watermark_trace, trs.ASCENDING_WATERMARK_TRACE_SQL),
