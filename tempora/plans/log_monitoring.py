@@ -153,12 +153,20 @@ def log_parse_quarantine(spark: SparkSession, tables_dir: str,
     return classified.drop("topic")
 
 
+def rejected_records(records: DataFrame) -> DataFrame:
+    """Rejected records ``(topic, partition_id, record_offset, raw, reason)``, copies once."""
+    classified = log_lines.classify_lines(broker.decode_records(records))
+    return (classified.where(F.col("reason").isNotNull())
+            .select("topic", "partition_id", "record_offset", F.col("value").alias("raw"), "reason").distinct())
+
+
 def write_quarantine(records: DataFrame, path: str) -> None:
-    """Write rejected records ``(topic, partition_id, record_offset, raw, reason)``, copies once."""
-    decoded = broker.decode_records(records)
-    rejected = log_lines.classify_lines(decoded).where(F.col("reason").isNotNull())
-    text.write_run(rejected.select("topic", "partition_id", "record_offset",
-                                   F.col("value").alias("raw"), "reason").distinct().write, path)
+    text.write_run(rejected_records(records).write, path)
+
+
+def check_on_error(on_error: str) -> None:
+    if on_error not in ("drop", "fail", "quarantine"):
+        raise ValueError(f"on_error must be 'drop', 'fail' or 'quarantine', not {on_error!r}")
 
 
 def event_type_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,17 +241,20 @@ def event_type_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select(F.timestamp_millis("window_start").alias("window_start"), "type", "count"))
 
 
-def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per window, the rows the 5 s / 10 s watermark dropped and how far behind they were."""
-    frame = watermarked_events(load_records(spark, tables_dir), 5000, 10_000)
+def late_rows_by_window(frame: DataFrame) -> DataFrame:
+    """Late rows, the errors among them and the greatest lag in whole seconds, per ``window_start`` (ms)."""
     late = frame.where(F.col("status") != ON_TIME)
     lag_ms = F.col("watermark_ms") - F.col("time_ms")
-    return (late.groupBy("window_start").agg(
+    return late.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("late_rows"),
         F.count_if(log_lines.is_error("type")).alias("late_errors"),
         F.max(F.floor(lag_ms / 1000)).cast("bigint").alias("max_lag_seconds"))
-        .select(F.timestamp_millis("window_start").alias("window_start"), "late_rows",
-                "late_errors", "max_lag_seconds"))
+
+
+def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per window, the rows the 5 s / 10 s watermark dropped and how far behind they were."""
+    frame = watermarked_events(load_records(spark, tables_dir), 5000, 10_000)
+    return late_rows_by_window(frame).withColumn("window_start", F.timestamp_millis("window_start"))
 
 
 def lateness_results(records: DataFrame, size_ms: int, delay_ms: int,
@@ -331,20 +342,18 @@ def metric_doc_upsert(spark: SparkSession, tables_dir: str, target: str | None =
     """
     target = target or work_folder(spark, "metric-upsert")
     results = lateness_results(load_records(spark, tables_dir), 5000, 10_000, interval_ms(lateness))
-    # Firing order within a window: the final result, then late rows in arrival order.
-    ordered = results.withColumn(
-        "_fire_rank", F.when(F.col("reason") == "final", F.lit(0)).otherwise(F.col("count")))
-    docs = (ordered.select(render_seconds(F.timestamp_millis("window_start")).alias("doc_id"),
-                           F.to_json(F.struct(
-                               render_seconds(F.timestamp_millis("window_start")).alias("time"),
-                               F.lit(5000).cast("bigint").alias("interval"),
-                               F.col("count"))).alias("source"),
-                           "_fire_rank"))
-    documents.write_documents(documents.latest_per_id(docs, "_fire_rank"), target,
-                              documents.METRIC_INDEX)
+    upsert_results(results, target, 5000)
     return stored_metrics(spark, target).select("doc_id", "interval", "count")
 
 
+def upsert_results(results: DataFrame, target: str, size_ms: int) -> None:
+    """Store the last of each window's results in the metric index, id = window start."""
+    # Firing order within a window: the final result, then late rows in arrival order.
+    rank = F.when(F.col("reason") == "final", F.lit(0)).otherwise(F.col("count"))
+    last = results.groupBy("window_start").agg(F.max_by("count", rank).alias("count"))
+    documents.write_documents(documents.metric_documents(as_metrics(last, size_ms)), target, documents.METRIC_INDEX)
+
+
 def log_text_export(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Overwrite a folder with one ``[uuid] [time] [type] [content]`` line per event."""
     target = target or work_folder(spark, "text-export")
@@ -365,8 +374,7 @@ def log_monitor_job(spark: SparkSession, tables_dir: str, detail_target: str | N
     errors per 5 s window under a 10 s watermark; store metric documents
     (id = window start); write alert rows (count > ``threshold``).
     """
-    if on_error not in ("drop", "fail", "quarantine"):
-        raise ValueError(f"on_error must be 'drop', 'fail' or 'quarantine', not {on_error!r}")
+    check_on_error(on_error)
     records = broker.read_records(prepare(spark), records_path(tables_dir), topic=TOPIC)
     detail_target = detail_target or work_folder(spark, "monitor-detail")
     metric_target = metric_target or work_folder(spark, "monitor-metrics")

@@ -1,8 +1,8 @@
-"""Stream queries over the tables: let a table arrive in slices, run the stream after each, read the sink.
+"""Run the streams over stored tables, as a backfill does or a test of a stream's settings.
 
-A stream needs its input to arrive over time.  Spark appends the table to a source
-folder slice by slice, in arrival order, and the library's stream runs after each
-slice on the same checkpoint, as a job that is stopped and started again would.
+Spark appends a table to a source folder slice by slice, in arrival order, and the stream
+runs after each slice on the same checkpoint, so every run also restarts the stream.
+Each job returns what the stream has stored.
 """
 
 from __future__ import annotations
@@ -11,13 +11,17 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tempora.plans import payloads, timed_readings
+from tempora.functions.time import interval_ms
+from tempora.plans import payloads, timed_readings, topic_monitoring
+from tempora.plans.log_monitoring import TOPIC
 from tempora.session import prepare, work_folder
 from tempora.sinks import documents
 from tempora.sources import broker
-from tempora.streaming import count_window_stream, firing_stream, log_stream, timed_streams
+from tempora.streaming import count_window_stream, firing_stream, log_stream, stream_reports, timed_streams
+from tempora.streaming.corrections import CorrectedWindows
 
 SLICES = 4
 AT_ONCE = {"availableNow": True}
@@ -33,12 +37,17 @@ def arrivals(table: DataFrame, order: Column, source: str, slices: int = SLICES)
         yield source
 
 
+def _run_slices(records: DataFrame, folder: str, schema: T.StructType, start: Callable[[DataFrame], StreamingQuery],
+                slices: int = SLICES) -> None:
+    """Run the stream that ``start`` begins after each slice of the broker records."""
+    for source in arrivals(records, F.unix_micros("record_ts"), f"{folder}/source", slices):
+        start(broker.read_record_stream(records.sparkSession, source, schema=schema)).awaitTermination()
+
+
 def _run_records(spark: SparkSession, sf_dir: str, folder: str, start: Callable[[DataFrame], StreamingQuery],
                  slices: int = SLICES) -> None:
-    """Run the stream that ``start`` begins after each slice of the log records."""
     records = broker.read_records(prepare(spark), f"{sf_dir}/log_records.parquet")
-    for source in arrivals(records, F.unix_micros("record_ts"), f"{folder}/source", slices):
-        start(broker.read_record_stream(spark, source)).awaitTermination()
+    _run_slices(records, folder, broker.RECORD_SCHEMA, start, slices)
 
 
 def _run_rows(table: DataFrame, folder: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
@@ -72,6 +81,52 @@ def log_detail_stream_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     return documents.read_documents(spark, target, documents.DETAIL_INDEX)
 
 
+def log_monitor_job(spark: SparkSession, sf_dir: str, on_error: str = "drop", folder: str | None = None) -> DataFrame:
+    """The whole monitoring job over a stored topic; returns the metrics that it stored.
+
+    Offsets and open windows are checkpointed after every slice.  A run that stopped part-way goes on from there if it
+    gets the same ``folder`` again, which also holds the indexes ``detail`` and ``metrics``, the ``alerts``, and with
+    ``on_error="quarantine"`` the rejected records.
+    """
+    folder = folder or work_folder(spark, "monitor")
+    monitor = log_stream.LogMonitor(
+        spark, f"{folder}/detail", f"{folder}/metrics", f"{folder}/state", alert_path=f"{folder}/alerts", on_error=on_error,
+        quarantine_path=f"{folder}/rejected" if on_error == "quarantine" else None)
+    records = broker.read_records(prepare(spark), f"{sf_dir}/log_records.parquet", topic=TOPIC)
+    _run_slices(records, folder, broker.RECORD_SCHEMA, lambda new: monitor.start(new, f"{folder}/checkpoint", trigger=AT_ONCE))
+    monitor.close_all()
+    return monitor.stored_metrics()
+
+
+def _run_topic(spark: SparkSession, sf_dir: str, folder: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    _run_slices(topic_monitoring.load_topic(spark, sf_dir), folder, broker.LONG_PARTITION_SCHEMA, start)
+
+
+def error_window_lateness_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Final and corrected error counts of a topic; the metric index ends with each window's last count."""
+    folder = work_folder(spark, "corrections")
+    windows = CorrectedWindows(spark, f"{folder}/metrics", f"{folder}/results", f"{folder}/state")
+    _run_topic(spark, sf_dir, folder, lambda records: windows.start(records, f"{folder}/checkpoint", trigger=AT_ONCE))
+    return windows.results()
+
+
+def late_row_report_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Late rows of a topic per window, after all its records have been read."""
+    folder = work_folder(spark, "late-rows")
+    totals = stream_reports.LateRowTotals(spark, f"{folder}/state")
+    _run_topic(spark, sf_dir, folder, lambda records: totals.start(records, f"{folder}/checkpoint", trigger=AT_ONCE))
+    return totals.results()
+
+
+def monitor_stream_lag(spark: SparkSession, sf_dir: str, interval: str = "5 seconds") -> DataFrame:
+    """For each trigger interval of a topic: records read, late rows and how far the watermark lags behind."""
+    folder = work_folder(spark, "lag")
+    lag = stream_reports.ArrivalLag(spark, f"{folder}/table", f"{folder}/state", interval_ms(interval))
+    _run_topic(spark, sf_dir, folder, lambda records: lag.start(records, f"{folder}/checkpoint", trigger=AT_ONCE))
+    lag.close_all()
+    return lag.results()
+
+
 def log_monitor_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the monitor on the first half of the records, stop it, and restart it on the same checkpoint for the rest."""
     folder = work_folder(spark, "monitor-restart")

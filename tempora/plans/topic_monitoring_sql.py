@@ -1,6 +1,6 @@
 """Checking SQL (DuckDB dialect) for the reports over one topic's records."""
 
-from tempora.plans.log_monitoring_sql import LOG_EVENTS_SQL
+from tempora.plans.log_monitoring_sql import ERROR_WINDOW_LATENESS_SQL, LATE_ROW_REPORT_SQL, LOG_EVENTS_SQL
 
 #: Parsed events of the topic ``access_log`` with watermark and 5 s window.
 TOPIC_EVENTS_SQL = LOG_EVENTS_SQL.replace("FROM log_records", "FROM topic_records WHERE topic = 'access_log'")
@@ -47,3 +47,29 @@ WHERE (wm IS NULL OR start + 59999 > wm) AND len(part) >= 4 AND regexp_full_matc
   AND regexp_full_match(part[3], '[1-5][0-9]{2}') AND regexp_full_match(part[4], '[0-9]{1,9}ms')
 GROUP BY ALL
 """
+
+LATE_ROWS_SQL = TOPIC_EVENTS_SQL + LATE_ROW_REPORT_SQL.removeprefix(LOG_EVENTS_SQL)
+
+#: A window's final result comes once the watermark of the whole input has reached its end.
+WINDOW_CORRECTIONS_SQL = f"""
+SELECT * FROM (
+{TOPIC_EVENTS_SQL}
+{ERROR_WINDOW_LATENESS_SQL.removeprefix(LOG_EVENTS_SQL)}
+) WHERE reason = 'late' OR epoch_ms(window_start) + 4999 <= (
+{TOPIC_EVENTS_SQL}
+SELECT max(time_ms) - 10000 FROM judged)
+"""
+
+ARRIVAL_LAG_SQL = TOPIC_EVENTS_SQL + """
+, delivered AS (
+  SELECT epoch_ms(record_ts) - epoch_ms(record_ts) % 5000 AS start, count(*) AS records_read, max(epoch_us(record_ts)) // 1000 AS newest
+  FROM topic_records WHERE topic = 'access_log' GROUP BY 1
+), parsed_batches AS (
+  SELECT epoch_ms(record_ts) - epoch_ms(record_ts) % 5000 AS start, count(*) FILTER (NOT on_time) AS late_rows, max(time_ms) AS time_ms
+  FROM judged GROUP BY 1
+), batches AS (
+  SELECT start, records_read, coalesce(late_rows, 0) AS late_rows, newest, max(time_ms) OVER (ORDER BY start) - 10000 AS watermark
+  FROM delivered LEFT JOIN parsed_batches USING (start)
+)
+SELECT epoch_ms(start) AS batch_start, records_read, late_rows, epoch_ms(watermark) AS watermark, newest - watermark AS lag_ms FROM batches
+"""

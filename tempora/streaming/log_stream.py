@@ -11,11 +11,9 @@ Two forms:
   closing row.
 * ``LogMonitor``: the whole monitoring job as a ``foreachBatch`` stream that
   reproduces the replay results exactly, however the input is cut into
-  batches and across restarts.  It carries three small tables between
-  batches (see ``tempora.streaming.state``): the greatest event time, the
-  last offset per topic partition (redelivered records are skipped) and the
-  open windows with their on-time error counts.  Every batch is an ordinary
-  distributed job.
+  batches and across restarts.  It carries the open windows with their on-time
+  error counts between batches, besides the clock and offsets of every
+  ``RecordStream``.  Every batch is an ordinary distributed job.
 """
 
 from __future__ import annotations
@@ -30,7 +28,7 @@ from tempora.operators.watermark import ON_TIME
 from tempora.plans import log_monitoring
 from tempora.sinks import documents
 from tempora.sources import broker
-from tempora.streaming.state import BatchState
+from tempora.streaming.record_stream import Clock, RecordStream, fresh
 
 
 def parsed_stream(records: DataFrame) -> DataFrame:
@@ -79,45 +77,41 @@ def detail_document_stream(records: DataFrame, target: str, checkpoint: str,
     return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
 
 
-OFFSETS_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()),
-    T.StructField("partition_id", T.IntegerType()),
-    T.StructField("last_offset", T.LongType()),
-])
-CLOCK_SCHEMA = T.StructType([T.StructField("max_time_ms", T.LongType())])
 OPEN_SCHEMA = T.StructType([
     T.StructField("window_start", T.LongType()),
     T.StructField("count", T.LongType()),
 ])
 
 
-class LogMonitor:
+class LogMonitor(RecordStream):
     """The log-monitoring job as an exact, restartable ``foreachBatch`` stream.
 
-    Per batch: skip records at or below the last offset seen for their
-    partition, parse, store detail documents, compute each row's watermark
-    from the carried greatest event time, add on-time errors to the open
+    Per batch: skip records that were delivered before, store detail documents, compute each row's
+    watermark from the carried greatest event time, add on-time errors to the open
     windows, and store a metric document (and an alert row above
     ``threshold``) for every window the batch closes.  ``close_all`` ends a
     finite input: it stores the windows still open, as end of input closes
     all windows.  With ``emitted_path``, every emitted metric row is also kept
     as it is, so a window that was emitted twice would show.
+
+    ``on_error``: lines with a bad time ``fail`` the batch, are dropped (``drop``), or are also
+    written with their reason to ``quarantine_path``, where other malformed lines go too.
     """
 
     def __init__(self, spark: SparkSession, detail_target: str, metric_target: str,
                  state_root: str, alert_path: str | None = None, size_ms: int = 5000,
                  delay_ms: int = 10_000, threshold: int = 5, batch_size: int = 1000,
-                 emitted_path: str | None = None):
-        self.spark = spark
+                 emitted_path: str | None = None, on_error: str = "drop", quarantine_path: str | None = None):
+        super().__init__(spark, state_root, size_ms, delay_ms)
+        log_monitoring.check_on_error(on_error)
         self.detail_target = detail_target
         self.metric_target = metric_target
-        self.state = BatchState(spark, state_root)
         self.alert_path = alert_path
         self.emitted_path = emitted_path
-        self.size_ms = size_ms
-        self.delay_ms = delay_ms
         self.threshold = threshold
         self.batch_size = batch_size
+        self.on_error = on_error
+        self.quarantine_path = quarantine_path
 
     def _store_windows(self, windows: DataFrame, tag: str) -> None:
         metrics = log_monitoring.as_metrics(windows, self.size_ms)
@@ -129,53 +123,21 @@ class LogMonitor:
         if self.emitted_path:
             metrics.write.mode("overwrite").parquet(f"{self.emitted_path}/batch={tag}")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        offsets = self.state.read("offsets", batch_id, OFFSETS_SCHEMA)
-        clock = self.state.read("clock", batch_id, CLOCK_SCHEMA).collect()
-        prior_max = clock[0]["max_time_ms"] if clock else None
-        open_windows = self.state.read("open_windows", batch_id, OPEN_SCHEMA)
-
-        # Offsets are bounded by the number of topic partitions: safe to broadcast.
-        fresh = (batch.join(F.broadcast(offsets), ["topic", "partition_id"], "left")
-                 .where(F.col("last_offset").isNull() | (F.col("record_offset") > F.col("last_offset")))
-                 .drop("last_offset")
-                 .persist())
-        try:
-            documents.write_documents(log_monitoring.event_documents(fresh), self.detail_target,
-                                      documents.DETAIL_INDEX, batch_size=self.batch_size)
-
-            # One narrow pass over the cached batch: its greatest event time.
-            batch_max = (parsed_stream(fresh).agg(F.max(F.unix_millis("time"))).first()[0])
-            frame = log_monitoring.watermarked_events(fresh, self.size_ms, self.delay_ms,
-                                                      prior_max_ms=prior_max)
-            on_time = (frame.where((F.col("status") == ON_TIME) & log_lines.is_error("type"))
-                       .groupBy("window_start").agg(F.count(F.lit(1)).alias("count")))
-            windows = (open_windows.unionByName(on_time).groupBy("window_start")
-                       .agg(F.sum("count").cast("bigint").alias("count"))
-                       .persist())
-            known = [v for v in (prior_max, batch_max) if v is not None]
-            new_max = max(known) if known else None
-            if new_max is not None:
-                closes = F.col("window_start") + F.lit(self.size_ms - 1) <= F.lit(new_max - self.delay_ms)
-            else:
-                closes = F.lit(False)
-            self._store_windows(windows.where(closes), str(batch_id))
-            self.state.write("open_windows", batch_id, windows.where(~closes))
-            windows.unpersist()
-            self.state.write("clock", batch_id, self.spark.createDataFrame(
-                [(new_max,)], CLOCK_SCHEMA))
-            seen = fresh.groupBy("topic", "partition_id").agg(
-                F.max("record_offset").alias("last_offset"))
-            merged = (offsets.unionByName(seen).groupBy("topic", "partition_id")
-                      .agg(F.max("last_offset").alias("last_offset")))
-            self.state.write("offsets", batch_id, merged)
-        finally:
-            fresh.unpersist()
-
-    def start(self, records: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-        writer = (records.writeStream.foreachBatch(self.process)
-                  .option("checkpointLocation", checkpoint))
-        return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+    def handle(self, records: DataFrame, clock: Clock, batch_id: int) -> None:
+        new = fresh(records)
+        if self.quarantine_path:
+            log_monitoring.rejected_records(new).write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={batch_id}")
+        documents.write_documents(log_monitoring.event_documents(new, "fail" if self.on_error == "fail" else "drop"),
+                                  self.detail_target, documents.DETAIL_INDEX, batch_size=self.batch_size)
+        frame = log_monitoring.watermarked_events(new, self.size_ms, self.delay_ms, prior_max_ms=clock.before)
+        on_time = (frame.where((F.col("status") == ON_TIME) & log_lines.is_error("type"))
+                   .groupBy("window_start").agg(F.count(F.lit(1)).alias("count")))
+        windows = (self.state.read("open_windows", batch_id, OPEN_SCHEMA).unionByName(on_time).groupBy("window_start")
+                   .agg(F.sum("count").cast("bigint").alias("count")).persist())
+        closed = clock.closed(F.col("window_start") + self.size_ms - 1)
+        self._store_windows(windows.where(closed), str(batch_id))
+        self.state.write("open_windows", batch_id, windows.where(~closed))
+        windows.unpersist()
 
     def close_all(self) -> None:
         """End of a finite input: store every window still open and clear them."""

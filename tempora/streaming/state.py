@@ -13,6 +13,7 @@ row per open window or per key, never per input row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -50,6 +51,12 @@ class BatchState:
             raise RuntimeError(f"state {path} is missing; restart the stream from an earlier checkpoint")
         return self.spark.read.schema(schema).parquet(path)
 
+    def read_range(self, name: str, first: int, last: int, schema: T.StructType) -> DataFrame:
+        """The rows of all versions from ``first`` to ``last``."""
+        stored = T.StructType([*schema.fields, T.StructField("v", T.LongType())])
+        return (self.spark.read.schema(stored).parquet(f"{self.root}/{name}")
+                .where(F.col("v").between(first, last)).drop("v"))
+
     def write(self, name: str, version: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self._path(name, version))
 

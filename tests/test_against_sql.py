@@ -7,7 +7,7 @@ from frames import diff, duck_for, duck_rows, spark_rows
 
 from tempora.plans import (index_exports, index_exports_sql, log_monitoring, log_monitoring_sql,
                            log_user_functions, log_user_functions_sql, payloads, payloads_sql,
-                           profile_tables, profile_tables_sql, timed_readings, timed_readings_sql,
+                           profile_tables, profile_tables_sql, stream_replays, timed_readings, timed_readings_sql,
                            topic_monitoring, topic_monitoring_sql)
 
 lm, lms = log_monitoring, log_monitoring_sql
@@ -36,6 +36,10 @@ CASES = [
     (tm.error_incidents, tms.ERROR_INCIDENTS_SQL),
     (tm.watermark_delay_report, tms.WATERMARK_DELAY_REPORT_SQL),
     (tm.access_status_windows, tms.ACCESS_STATUS_WINDOWS_SQL),
+    (stream_replays.log_monitor_job, lms.LOG_MONITOR_SQL),
+    (stream_replays.error_window_lateness_stream, tms.WINDOW_CORRECTIONS_SQL),
+    (stream_replays.late_row_report_stream, tms.LATE_ROWS_SQL),
+    (stream_replays.monitor_stream_lag, tms.ARRIVAL_LAG_SQL),
     (log_user_functions.row_function, log_user_functions_sql.ACCESS_REQUESTS_SQL),
     (log_user_functions.window_apply, log_user_functions_sql.SERVICE_WINDOW_SUMMARY_SQL),
     (tr.ascending_watermark_trace, trs.ASCENDING_WATERMARK_TRACE_SQL),
