@@ -7,10 +7,10 @@ with their relative path (``exports/<index>/<day>/<file>.jsonl``);
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.session import prepare, work_folder
+from tempora.session import computed_once, prepare, work_folder
 from tempora.sinks.text import write_run
 from tempora.sources import index_export as ix
 from tempora.sources.tables import observed_scan
@@ -68,7 +68,7 @@ def index_export_validation(spark: SparkSession, tables_dir: str,
     checked = ix.validate_lines(lines, schemas).select("file_path", "line_no", "line", "index_name",
                                                        "status")
     quarantine_path = quarantine_path or work_folder(spark, "export-quarantine")
-    write_run(checked.where(F.col("status") != ix.STATUS_OK).write, quarantine_path)
+    write_run(checked.where(F.col("status") != ix.STATUS_OK), quarantine_path)
     return checked.drop("line")
 
 
@@ -79,18 +79,38 @@ def index_export_scan(spark: SparkSession, tables_dir: str, index: str = "weblog
                         path or f"exports/{index}", fields)
 
 
+def export_field_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per index and field: how many documents fill it, hold a null, lack it or hold a value of the wrong type.
+
+    It shows what to mend in a mapping before a typed load: fields that it doesn't name, fields
+    that never occur, and types that don't fit the documents.
+    """
+    schemas = ix.load_mappings(load_mappings(spark, tables_dir))
+    # One row an index and field, however many documents there are.
+    found = computed_once(ix.count_fields(load_lines(spark, tables_dir), schemas))
+    documents = found.groupBy("index_name").agg(F.sum("documents").alias("documents"))
+    mapped = spark.createDataFrame([(index, name, True) for index, schema in schemas.items() for name in schema.fieldNames()],
+                                   "index_name string, field string, mapped boolean")
+    counts = found.where(F.col("field").isNotNull()).drop("documents").join(mapped, ["index_name", "field"], "full")
+    filled, nulls, wrong, every = (F.coalesce(name, F.lit(0)) for name in ("filled", "nulls", "wrong_type", "documents"))
+    return counts.join(documents, "index_name", "left").select(
+        "index_name", "field", F.coalesce("mapped", F.lit(False)).alias("mapped"), filled.alias("filled"), nulls.alias("nulls"),
+        (every - filled - nulls - wrong).alias("missing"), wrong.alias("wrong_type"))
+
+
 METRICS_QUERY = "select time, interval, count from weblog_metrics"
 
 
 def index_export_sql_job(spark: SparkSession, tables_dir: str, table: str = "weblog_metrics",
-                         sql: str = METRICS_QUERY) -> DataFrame:
+                         sql: str = METRICS_QUERY, scan: Observation | None = None) -> DataFrame:
     """Register the ``weblog_metrics`` export as a SQL table and query it.
 
-    The scan counts the documents it returns as an observed metric
-    (``records_consumed``), available once an action has run.
+    The scan counts the documents that the query consumes.  Pass an ``Observation`` as ``scan`` to read
+    the count as ``scan.get["records_consumed"]`` once the result has been used.
     """
     docs = export_table(load_lines(spark, tables_dir), load_mappings(spark, tables_dir), table,
                         f"exports/{table}")
-    scanned, _obs = observed_scan(docs, f"{table}_scan")
+    scanned, _ = observed_scan(docs, scan or Observation(f"{table}_scan"))
     scanned.createOrReplaceTempView(table)
-    return spark.sql(sql)
+    # An observation completes only for a query whose plan names it, and that of plain SQL names just the table.
+    return spark.sql(sql).select("*")

@@ -55,7 +55,7 @@ WITH docs AS (
            '$."' || l.top || '".properties."' || l.sub || '".type')) AS t
   FROM leaves l JOIN top_fields t ON t.index_name = l.index_name AND t.field = l.top
 ), checks AS (
-  SELECT s.file_path, s.line_no,
+  SELECT s.file_path, s.line_no, lt.top,
          json_type(s.d, '$._source."' || lt.top || '"') AS top_kind,
          CASE WHEN lt.sub IS NOT NULL
               THEN json_type(s.d, '$._source."' || lt.top || '"."' || lt.sub || '"') END AS sub_kind,
@@ -66,7 +66,7 @@ WITH docs AS (
   FROM shaped s JOIN leaves_typed lt ON lt.index_name = s.index_name
   WHERE s.well_formed
 ), judged AS (
-  SELECT file_path, line_no,
+  SELECT file_path, line_no, top,
     CASE
       WHEN top_kind IS NULL OR top_kind = 'NULL' THEN true
       WHEN nested AND top_kind <> 'OBJECT' THEN false
@@ -127,3 +127,22 @@ SELECT CAST(CAST(json_extract_string(d, '$._source.time') AS TIMESTAMPTZ) AT TIM
 FROM validated
 WHERE status = 'ok' AND starts_with(file_path, 'exports/weblog_metrics/')
 """
+
+EXPORT_FIELD_AUDIT_SQL = _VALIDATED + """
+, documents AS (
+  SELECT * FROM validated WHERE status IN ('ok', 'type_mismatch')
+), present AS (
+  SELECT index_name, file_path, line_no, d, unnest(json_keys(d, '$._source')) AS field FROM documents
+), wrong AS (
+  SELECT file_path, line_no, top AS field, NOT bool_and(ok) AS wrong FROM judged GROUP BY ALL
+), counted AS (
+  SELECT index_name, field, count(*) FILTER (json_type(d, '$._source."' || field || '"') = 'NULL') AS nulls,
+         count(*) FILTER (wrong) AS wrong_type, count(*) AS present
+  FROM present LEFT JOIN wrong USING (file_path, line_no, field) GROUP BY ALL
+), totals AS (
+  SELECT index_name, count(*) AS n FROM documents GROUP BY index_name
+)
+SELECT index_name, field, t.field IS NOT NULL AS mapped, coalesce(present - nulls - wrong_type, 0) AS filled,
+       coalesce(nulls, 0) AS nulls, coalesce(n, 0) - coalesce(present, 0) AS missing, coalesce(wrong_type, 0) AS wrong_type
+FROM counted FULL JOIN top_fields t USING (index_name, field) LEFT JOIN totals USING (index_name)
+"""

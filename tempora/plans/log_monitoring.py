@@ -161,7 +161,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 
 def write_quarantine(records: DataFrame, path: str) -> None:
-    text.write_run(rejected_records(records).write, path)
+    text.write_run(rejected_records(records), path)
 
 
 def check_on_error(on_error: str) -> None:
@@ -308,7 +308,7 @@ def daily_error_early_results(spark: SparkSession, tables_dir: str, size: str =
 
 
 def log_detail_index_job(spark: SparkSession, tables_dir: str, target: str | None = None,
-                         batch_size: int = 1000) -> DataFrame:
+                         batch_size: int | None = None) -> DataFrame:
     """Write one detail document per parsed record to ``access_log``; return the stored documents."""
     target = target or work_folder(spark, "detail-index")
     documents.write_documents(event_documents(load_records(spark, tables_dir)), target,
@@ -317,7 +317,7 @@ def log_detail_index_job(spark: SparkSession, tables_dir: str, target: str | Non
 
 
 def error_metric_index_job(spark: SparkSession, tables_dir: str, target: str | None = None,
-                           batch_size: int = 1000) -> DataFrame:
+                           batch_size: int | None = None) -> DataFrame:
     """Write one metric document per 5 s error window to ``access_log_aggs``, id = window start."""
     target = target or work_folder(spark, "metric-index")
     metrics = as_metrics(error_window_counts(load_records(spark, tables_dir)), 5000)
@@ -388,5 +388,5 @@ def log_monitor_job(spark: SparkSession, tables_dir: str, detail_target: str | N
     documents.write_documents(documents.metric_documents(metrics), metric_target,
                               documents.METRIC_INDEX)
     stored = stored_metrics(spark, metric_target).select("time", "interval", "count")
-    text.write_run(alerts(stored, threshold).write, alert_path)
+    text.write_run(alerts(stored, threshold), alert_path)
     return stored

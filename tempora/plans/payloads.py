@@ -9,7 +9,7 @@ its own timestamp and sums payload lengths in UTF-16 code units per key and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,7 @@ from tempora.operators.ordering import ArrivalRanges
 from tempora.operators.watermark import is_on_time, with_replay_watermark
 from tempora.session import prepare, work_folder
 from tempora.sinks.text import write_run
+from tempora.sources.text_files import read_folder_lines
 
 LINE_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -35,21 +36,6 @@ def load_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare(spark).read.schema(LINE_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/payload_lines.parquet")
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of text files as ``(seq, value)`` lines.
-
-    ``seq`` follows the files' paths and the lines within each file.  Files may
-    be read in splits: a split's rank is the upper part of ``seq``.
-    """
-    lines = (prepare(spark).read.option("recursiveFileLookup", "true").text(path)
-             .select("value", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("_line"),
-                     F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start")))
-    splits = lines.select("_file", "_start").distinct().withColumn(
-        "_rank", F.row_number().over(Window.orderBy("_file", "_start")).cast("bigint"))
-    return lines.join(splits, ["_file", "_start"]).select(
-        (F.shiftleft("_rank", 33) + F.col("_line")).alias("seq"), "value")
-
-
 def classify_payload_lines(lines: DataFrame) -> DataFrame:
     """Add ``ts_ms``, ``payload`` and ``reason`` (null when the line parses)."""
     fields = split_fields(F.col("value"))
@@ -109,7 +95,7 @@ def payload_pair_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_quarantine(lines: DataFrame, path: str) -> None:
     """Write the rejected lines ``(seq, raw, reason)`` to their own table."""
     rejected = classify_payload_lines(lines).where(F.col("reason").isNotNull())
-    write_run(rejected.select("seq", F.col("value").alias("raw"), "reason").write, path)
+    write_run(rejected.select("seq", F.col("value").alias("raw"), "reason"), path)
 
 
 def payload_parse_quarantine(spark: SparkSession, tables_dir: str,
@@ -134,7 +120,7 @@ def payload_window_job(spark: SparkSession, tables_dir: str, size: str = "2 seco
     ``on_error``: ``drop`` skips bad lines, ``fail`` stops at the first one,
     ``quarantine`` skips them and writes them to ``quarantine_path``.
     """
-    lines = read_text_lines(spark, text_path) if text_path else load_lines(spark, tables_dir)
+    lines = read_folder_lines(spark, text_path).withColumnRenamed("line_no", "seq") if text_path else load_lines(spark, tables_dir)
     if on_error == "quarantine":
         write_quarantine(lines, quarantine_path or work_folder(spark, "payload-quarantine"))
         on_error = "drop"

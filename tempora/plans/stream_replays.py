@@ -22,6 +22,7 @@ from tempora.sinks import documents
 from tempora.sources import broker
 from tempora.streaming import count_window_stream, firing_stream, log_stream, stream_reports, timed_streams
 from tempora.streaming.corrections import CorrectedWindows
+from tempora.streaming.window_functions import error_evidence
 
 SLICES = 4
 AT_ONCE = {"availableNow": True}
@@ -77,7 +78,7 @@ def log_detail_stream_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = work_folder(spark, "detail-stream")
     target = f"{folder}/index"
     _run_records(spark, sf_dir, folder, lambda records: log_stream.detail_document_stream(
-        records, target, f"{folder}/checkpoint", batch_size=500, trigger=AT_ONCE))
+        records, target, f"{folder}/checkpoint", batch_size=100_000, trigger=AT_ONCE))
     return documents.read_documents(spark, target, documents.DETAIL_INDEX)
 
 
@@ -127,6 +128,14 @@ def monitor_stream_lag(spark: SparkSession, sf_dir: str, interval: str = "5 seco
     return lag.results()
 
 
+def alert_evidence_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The errors behind each alert of a topic, so that staff see what failed."""
+    folder = work_folder(spark, "evidence")
+    evidence = error_evidence(spark, f"{folder}/errors", f"{folder}/state")
+    _run_topic(spark, sf_dir, folder, lambda records: evidence.start(records, f"{folder}/checkpoint", trigger=AT_ONCE))
+    return evidence.results()
+
+
 def log_monitor_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the monitor on the first half of the records, stop it, and restart it on the same checkpoint for the rest."""
     folder = work_folder(spark, "monitor-restart")

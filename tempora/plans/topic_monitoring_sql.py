@@ -73,3 +73,13 @@ ARRIVAL_LAG_SQL = TOPIC_EVENTS_SQL + """
 )
 SELECT epoch_ms(start) AS batch_start, records_read, late_rows, epoch_ms(watermark) AS watermark, newest - watermark AS lag_ms FROM batches
 """
+
+ALERT_EVIDENCE_SQL = TOPIC_EVENTS_SQL + """
+, errors AS (
+  SELECT *, count(*) OVER (PARTITION BY ws) AS n,
+         row_number() OVER (PARTITION BY ws ORDER BY record_ts, partition_id, record_offset) AS position
+  FROM judged WHERE on_time AND is_error
+)
+SELECT epoch_ms(ws) AS window_start, position, partition_id, record_offset, service, content
+FROM errors WHERE n > 5 AND ws + 4999 <= (SELECT max(time_ms) - 10000 FROM judged)
+"""

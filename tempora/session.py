@@ -75,6 +75,12 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path in its form."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

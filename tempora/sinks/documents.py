@@ -7,11 +7,11 @@ so a retried batch or a rerun replaces documents instead of adding copies.
 Two transports share that contract:
 
 * ``folder`` (default): each write appends one Parquet folder
-  ``<target>/<index>/write=<n>`` (one file per task); reading keeps the
-  newest version of every id.  It serves offline replays and tests, and any
+  ``<target>/<index>/write=<n>``, in files of up to ``batch_size`` documents (one
+  file per task if it isn't set); reading keeps the newest version of every id.  It serves offline replays and tests, and any
   shared file system.
 * ``http``: each task sends its rows in bulk requests of ``batch_size``
-  documents to a search cluster's ``_bulk`` endpoint.  Requests run on the
+  documents (1000 if it isn't set) to a search cluster's ``_bulk`` endpoint.  Requests run on the
   executors, never on the driver.
 """
 
@@ -79,7 +79,7 @@ def _http_partition_writer(url: str, index: str, doc_type: str | None, batch_siz
     return write
 
 
-def write_documents(docs: DataFrame, target: str, index: str, batch_size: int = 1000,
+def write_documents(docs: DataFrame, target: str, index: str, batch_size: int | None = None,
                     transport: str = "folder", doc_type: str | None = None,
                     timeout: float = 30.0) -> None:
     """Write ``(doc_id, source)`` rows to ``index``; one document per id survives.
@@ -90,15 +90,14 @@ def write_documents(docs: DataFrame, target: str, index: str, batch_size: int =
     id, reduce them with ``latest_per_id`` first.
     """
     if transport == "folder":
-        # One file per task: ``batch_size`` sizes bulk requests, not files.
         write_id = time.time_ns()
         (docs.select("doc_id", "source").write
-         .mode("append")
+         .mode("append").option("maxRecordsPerFile", batch_size or 0)
          .parquet(f"{target.rstrip('/')}/{index}/write={write_id}"))
     elif transport == "http":
         url = f"{target.rstrip('/')}/_bulk"
         docs.select("doc_id", "source").foreachPartition(
-            _http_partition_writer(url, index, doc_type, batch_size, timeout))
+            _http_partition_writer(url, index, doc_type, batch_size or 1000, timeout))
     else:
         raise ValueError(f"unknown transport {transport!r}")
 

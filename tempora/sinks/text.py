@@ -1,18 +1,21 @@
-"""Plain text sinks and versioned folder writes.
+"""Plain text sinks and folder writes that replace the folder's last result.
 
-A rerun must replace a folder's result without deleting anything a caller
-pointed at: each write adds a new ``run=<n>`` sub-folder (``n`` grows with
-time), and readers take the newest run only.
+A rerun must replace a result without deleting anything in a folder that a caller
+named.  Each write goes to a sub-folder of its own, hidden by an underscore until it is
+complete.  Then the run before it is hidden in turn, so any reader of the folder sees
+the newest run only, and earlier runs stay on disk until their owner removes them.
 """
 
 from __future__ import annotations
 
+import re
 import time
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.functions.time import render_java_timestamp
+from tempora.session import file_system
 
 
 def bracketed_event_lines(events: DataFrame) -> DataFrame:
@@ -22,26 +25,23 @@ def bracketed_event_lines(events: DataFrame) -> DataFrame:
     return events.select(line.alias("line"))
 
 
-def new_run(path: str) -> str:
-    """A fresh ``run=<n>`` sub-folder of ``path`` for one write."""
-    return f"{path.rstrip('/')}/run={time.time_ns()}"
-
-
-def newest_run(df: DataFrame) -> DataFrame:
-    """Rows of the newest ``run`` of a folder read with its ``run=<n>`` sub-folders."""
-    latest = df.agg(F.max("run").alias("_latest"))
-    return df.join(F.broadcast(latest), F.col("run") == F.col("_latest"), "left_semi").drop("run")
-
-
-def write_run(writer: DataFrameWriter, path: str, fmt: str = "parquet") -> None:
-    writer.mode("errorifexists").format(fmt).save(new_run(path))
+def write_run(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write ``rows`` to a new ``run=<n>`` sub-folder of ``path`` and hide the runs before it."""
+    number = time.time_ns()
+    rows.write.format(fmt).save(f"{path.rstrip('/')}/_run-{number}")
+    fs, folder = file_system(rows.sparkSession, path)
+    earlier = [status.getPath().getName() for status in fs.listStatus(folder)]
+    moves = [(name, f"_run-{name[4:]}") for name in earlier if re.fullmatch(r"run=\d+", name)]
+    for old, new in [*moves, (f"_run-{number}", f"run={number}")]:
+        if not fs.rename(folder.suffix(f"/{old}"), folder.suffix(f"/{new}")):
+            raise RuntimeError(f"could not rename {old} to {new} in {path}")
 
 
 def overwrite_text(lines: DataFrame, path: str, column: str = "line") -> None:
     """Replace the folder's result with one text line per row (one file per task)."""
-    write_run(lines.select(column).write, path, "text")
+    write_run(lines.select(column), path, "text")
 
 
 def read_text(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
     """The lines of the newest write to ``path``."""
-    return newest_run(spark.read.text(path)).withColumnRenamed("value", column)
+    return spark.read.text(path).select(F.col("value").alias(column))

@@ -168,6 +168,30 @@ def validate_lines(lines: DataFrame, schemas: dict[str, T.StructType]) -> DataFr
             .withColumn("index_name", index_name))
 
 
+def count_fields(lines: DataFrame, schemas: dict[str, T.StructType]) -> DataFrame:
+    """How the documents of each mapped index fill each top-level field that occurs in one.
+
+    Every field of ``_source`` counts once a document: as ``wrong_type`` if the mapping names it and its value or one
+    nested in it is of another kind, as ``nulls``, or as ``filled``.  ``documents`` counts each document at
+    its first field only, or at a null field if it has none, so it adds up to the index's documents.
+    """
+    documents = parsed_lines(lines).where(F.coalesce(_well_formed(F.col("_doc")), F.lit(False)) & F.col("index_name").isin(list(schemas)))
+    fields = documents.select("index_name", F.posexplode_outer(F.try_variant_get("_doc", "$['_source']", "map<string,variant>"))
+                              .alias("place", "field", "value"))
+    kinds: dict[T.DataType, list[str]] = {}
+    for index, schema in schemas.items():
+        for f in schema.fields:
+            kinds.setdefault(f.dataType, []).append(f"{index}\n{f.name}")
+    name = F.concat("index_name", F.lit("\n"), "field")
+    wrong = F.lit(False)
+    for kind, names in kinds.items():
+        wrong = F.when(name.isin(names), ~_field_ok(F.col("value"), (), kind)).otherwise(wrong)
+    null = F.schema_of_variant("value") == "VOID"
+    return (fields.withColumn("wrong", wrong).groupBy("index_name", "field").agg(
+        F.count_if(F.coalesce(F.col("place"), F.lit(0)) == 0).alias("documents"),
+        F.count_if(~null & ~F.col("wrong")).alias("filled"), F.count_if(null).alias("nulls"), F.count_if(~null & F.col("wrong")).alias("wrong_type")))
+
+
 def typed_documents(valid: DataFrame, schema: T.StructType,
                     fields: list[str] | None = None) -> DataFrame:
     """``_id`` plus the mapped fields of ``_source`` (all, or only ``fields``), typed.

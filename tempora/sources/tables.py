@@ -30,14 +30,14 @@ def projected_scan(df: DataFrame, fields: list[str] | tuple[str, ...] | None) ->
     return df.select(*fields)
 
 
-def observed_scan(df: DataFrame, name: str = "scan") -> tuple[DataFrame, Observation]:
+def observed_scan(df: DataFrame, scan: str | Observation = "scan") -> tuple[DataFrame, Observation]:
     """Attach a ``records_consumed`` metric to a scan.
 
     The count is collected by the executors while the scan runs, as part of
     whatever action consumes the DataFrame; read it from the observation
     afterwards.
     """
-    obs = Observation(name)
+    obs = Observation(scan) if isinstance(scan, str) else scan
     return df.observe(obs, F.count(F.lit(1)).alias("records_consumed")), obs
 
 

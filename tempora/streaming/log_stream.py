@@ -62,7 +62,7 @@ def error_alert_stream(records: DataFrame, threshold: int = 5) -> DataFrame:
 
 
 def detail_document_stream(records: DataFrame, target: str, checkpoint: str,
-                           batch_size: int = 1000, trigger: dict | None = None) -> StreamingQuery:
+                           batch_size: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Store every parsed event as a detail document as it arrives; late rows included.
 
     Document ids come from the record identity, so retried batches and
@@ -100,7 +100,7 @@ class LogMonitor(RecordStream):
 
     def __init__(self, spark: SparkSession, detail_target: str, metric_target: str,
                  state_root: str, alert_path: str | None = None, size_ms: int = 5000,
-                 delay_ms: int = 10_000, threshold: int = 5, batch_size: int = 1000,
+                 delay_ms: int = 10_000, threshold: int = 5, batch_size: int | None = None,
                  emitted_path: str | None = None, on_error: str = "drop", quarantine_path: str | None = None):
         super().__init__(spark, state_root, size_ms, delay_ms)
         log_monitoring.check_on_error(on_error)

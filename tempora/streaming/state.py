@@ -16,15 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+from tempora.session import file_system
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     return bool(fs.exists(jpath))
 
 
@@ -65,7 +61,7 @@ class BatchState:
         base = f"{self.root}/{name}"
         if not path_exists(self.spark, base):
             return None
-        fs, jpath = _fs(self.spark, base)
+        fs, jpath = file_system(self.spark, base)
         versions = []
         for status in fs.listStatus(jpath):
             leaf = status.getPath().getName()

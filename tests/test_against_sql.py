@@ -39,6 +39,7 @@ CASES = [
     (stream_replays.log_monitor_job, lms.LOG_MONITOR_SQL),
     (stream_replays.error_window_lateness_stream, tms.WINDOW_CORRECTIONS_SQL),
     (stream_replays.late_row_report_stream, tms.LATE_ROWS_SQL),
+    (stream_replays.alert_evidence_stream, tms.ALERT_EVIDENCE_SQL),
     (stream_replays.monitor_stream_lag, tms.ARRIVAL_LAG_SQL),
     (log_user_functions.row_function, log_user_functions_sql.ACCESS_REQUESTS_SQL),
     (log_user_functions.window_apply, log_user_functions_sql.SERVICE_WINDOW_SUMMARY_SQL),
@@ -67,6 +68,7 @@ CASES = [
     (index_exports.index_mapping_schema, index_exports_sql.INDEX_MAPPING_SCHEMA_SQL),
     (index_exports.index_export_validation, index_exports_sql.INDEX_EXPORT_VALIDATION_SQL),
     (index_exports.index_export_scan, index_exports_sql.INDEX_EXPORT_SCAN_SQL),
+    (index_exports.export_field_audit, index_exports_sql.EXPORT_FIELD_AUDIT_SQL),
     (index_exports.index_export_sql_job, index_exports_sql.INDEX_EXPORT_SQL_JOB_SQL),
 ]
 

@@ -8,7 +8,9 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
+from tables import table_folder
 
 from tempora.plans import index_exports
 from tempora.sources import index_export as ix
@@ -104,3 +106,26 @@ def test_lines_that_are_not_one_object_are_bad(spark):
     assert status == ["ok", "ok", *["bad_json"] * 8]
     plan = checked.where("status = 'ok'")._jdf.queryExecution().optimizedPlan().toString().lower()
     assert plan.count("parsejson") + plan.count("parse_json") <= 2
+
+
+def _table(spark) -> str:
+    lines = [(path, number, doc if isinstance(doc, str) else json.dumps(doc)) for path, docs in LINES.items() for number, doc in enumerate(docs)]
+    mappings = [("weblog", json.dumps(MAPPING)), ("unused", json.dumps({"properties": {"a": {"type": "long"}}}))]
+    return table_folder(spark, export_lines=(lines, "file_path string, line_no int, line string"),
+                        index_mappings=(mappings, "index_name string, mapping string"))
+
+
+def test_field_audit_counts_every_document_once_a_field(spark):
+    got = {(r["index_name"], r["field"]): tuple(r)[2:] for r in index_exports.export_field_audit(spark, _table(spark)).collect()}
+    # Mapped, filled, nulls, missing, wrong type; the index has five readable documents.
+    assert got == {
+        ("weblog", "uuid"): (True, 4, 1, 0, 0), ("weblog", "time"): (True, 1, 0, 3, 1), ("weblog", "bytes"): (True, 1, 0, 3, 1),
+        ("weblog", "ratio"): (True, 2, 0, 3, 0), ("weblog", "ok"): (True, 1, 0, 4, 0), ("weblog", "host"): (True, 1, 1, 2, 1),
+        ("weblog", "extra"): (False, 1, 0, 4, 0), ("unused", "a"): (True, 0, 0, 0, 0)}
+
+
+def test_sql_job_counts_the_records_of_its_scan(spark):
+    scan = Observation("scan")
+    result = index_exports.index_export_sql_job(spark, _table(spark), "weblog", "select uuid from weblog", scan)
+    assert sorted(r["uuid"] for r in result.collect()) == ["u1", "u5"]
+    assert scan.get["records_consumed"] == 2

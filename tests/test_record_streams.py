@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pandas as pd
 import pytest
 from tables import timed_records
 
@@ -12,6 +13,7 @@ from tempora.plans import log_monitoring
 from tempora.sources.broker import LONG_PARTITION_SCHEMA, read_record_stream
 from tempora.streaming.corrections import CorrectedWindows
 from tempora.streaming.stream_reports import ArrivalLag, LateRowTotals
+from tempora.streaming.window_functions import WindowFunction
 
 START = dt.datetime(2026, 3, 2)
 
@@ -63,3 +65,13 @@ def test_each_arrival_interval_is_reported_once(spark, run):
     first, second, third = (0, 2, 0, -8, 10_000), (20, 6, 2, 11, 12_000), (90, 2, 1, 80, 11_000)
     assert reports == [{first}, {first}, {first, second}]
     assert sorted((_second(r[0]), r[1], r[2], _second(r[3]), r[4]) for r in lag.results().collect()) == [first, second, third]
+
+
+def test_a_user_function_sees_each_closed_window_once(spark, run):
+    def seen(bounds, rows):
+        return pd.DataFrame([{"start": bounds["start"] // 1000 - 1772409600, "service": bounds["service"], "offsets": rows["record_offset"].tolist()}])
+
+    *_, (_, windows) = run(lambda folder: WindowFunction(spark, seen, "start long, service string, offsets array<long>", f"{folder}/out",
+                                                         f"{folder}/state", keys=["service"]))
+    # The window from second 90 is still open.
+    assert sorted(tuple(r) for r in windows.results().collect()) == [(0, "svc", [0, 1]), (20, "svc", [2, 4])]

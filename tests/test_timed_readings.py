@@ -132,18 +132,6 @@ def test_window_moments_match_numpy(spark):
         assert got[key]["stddev_value"] == pytest.approx(np.std(values))
 
 
-def test_text_files_are_read_in_path_order(spark, scratch):
-    folder = f"{scratch}/text-lines"
-    for name, lines in (("b", ["3000,x"]), ("a", [f"{1000 + i},{'y' * 50}" for i in range(200)]), ("c", ["1000,late"] * 3)):
-        os.makedirs(f"{folder}/{name}")
-        with open(f"{folder}/{name}/part.txt", "w", encoding="utf-8") as out:
-            out.write("\n".join(lines))
-    values = [r["value"] for r in payloads.read_text_lines(spark, folder).orderBy("seq").collect()]
-    assert values == [*(f"{1000 + i},{'y' * 50}" for i in range(200)), "3000,x", *["1000,late"] * 3]
-    result = payloads.payload_window_job(spark, "", text_path=folder)
-    assert {r["key_ms"]: r["count"] for r in result.collect() if r["key_ms"] in (1000, 3000)} == {1000: 1, 3000: 1}
-
-
 def test_user_aggregate_starts_from_create(spark):
     """A sum that starts at 100 counts the start once per group, however many tasks hold its rows."""
     total = UserAggregate(lambda: {"total": 100}, lambda rows: rows[["v"]].sum().rename(columns={"v": "total"}),
