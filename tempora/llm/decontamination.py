@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.llm.tables import DOCUMENT_COLUMNS, read_table, texts_of
+from tempora.llm.tables import DOCUMENT_COLUMNS, read_table, small_side, texts_of
 from tempora.llm.text_arrays import mix, run_hashes, span_hashes, text_batches, word_spans
 
 #: Items of fewer words say too little to prove a copy and are ignored.
@@ -178,4 +178,4 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark passage, with the columns of a document table."""
     found = find_benchmark_passages(docs, benchmark).select("doc_id").distinct()
-    return docs.select(*DOCUMENT_COLUMNS).join(found, "doc_id", "left_anti")
+    return docs.select(*DOCUMENT_COLUMNS).join(small_side(found), "doc_id", "left_anti")

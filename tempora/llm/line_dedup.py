@@ -93,13 +93,19 @@ def without_lines(text: pd.Series, runs: pd.Series) -> pd.Series:
         lines = whole.split("\n")
         edge = np.zeros(len(lines) + 1, np.int64)
         for run in gone:
-            edge[run["first_line"]] += 1
-            edge[run["last_line"] + 1] -= 1
+            # Another text with the same doc_id may be longer.
+            edge[min(run["first_line"], len(lines))] += 1
+            edge[min(run["last_line"] + 1, len(lines))] -= 1
         return "\n".join(line for line, depth in zip(lines, np.cumsum(edge)) if not depth)
 
     return pd.Series([left(t, r) for t, r in zip(text, runs)], dtype=object)
 
 
+def runs_by_document(docs: DataFrame, least_words: int = 50) -> DataFrame:
+    """The later copies of line runs as one list for each doc_id that has any."""
+    return repeated_runs(docs, least_words).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("first_line", "last_line")).alias("runs"))
+
+
 def delete_repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """Every document without its later copies of line runs: doc_id, text, runs_deleted.
 
@@ -108,8 +114,7 @@ def delete_repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
     same doc_id and text, all are treated as one document, which keeps its text
     if it is the earliest.  Documents without a doc_id are left as they are.
     """
-    gone = repeated_runs(docs, least_words).distinct().groupBy("doc_id").agg(F.collect_list(F.struct("first_line", "last_line")).alias("runs"))
-    return (texts_of(docs).join(gone, "doc_id", "left")
+    return (texts_of(docs).join(runs_by_document(docs, least_words), "doc_id", "left")
             .select("doc_id", F.pandas_udf(without_lines, T.StringType())("text", "runs").alias("text"), F.coalesce(F.size("runs"), F.lit(0)).alias("runs_deleted")))
 
 
@@ -124,8 +129,10 @@ def keep_first_passages(docs: DataFrame) -> DataFrame:
     A document that consists of such passages alone is a copy and is dropped;
     documents that were empty before stay.
     """
-    clean = delete_repeated_lines(docs).where("runs_deleted > 0").dropDuplicates(["doc_id"]).select("doc_id", F.col("text").alias("rest"))
-    return (docs.select(*DOCUMENT_COLUMNS).join(clean, "doc_id", "left")
-            .where(F.col("rest").isNull() | F.col("rest").rlike(r"[^\x20\x09-\x0D]"))
-            .select("doc_id", F.coalesce("rest", "text").alias("text"), "lang", "source",
-                    F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest").cast("long")).alias("n_chars")))
+    runs = runs_by_document(docs).select(F.col("doc_id").alias("_with_runs"), "runs")
+    rest = F.pandas_udf(without_lines, T.StringType())(F.coalesce(F.col("text").cast("string"), F.lit("")), "runs")
+    rows = docs.select(*DOCUMENT_COLUMNS).join(runs, F.col("doc_id") == F.col("_with_runs"), "left").withColumn("rest", rest)
+    changed = F.col("runs").isNotNull()
+    return (rows.where(~changed | F.col("rest").rlike(r"[^\x20\x09-\x0D]"))
+            .select("doc_id", F.when(changed, F.col("rest")).otherwise(F.col("text")).alias("text"), "lang", "source",
+                    F.when(changed, F.length("rest").cast("long")).otherwise(F.col("n_chars")).alias("n_chars")))

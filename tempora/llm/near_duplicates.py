@@ -226,6 +226,6 @@ def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, with the columns of a document table."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id").distinct()
-    return docs.select(*DOCUMENT_COLUMNS).join(kept, "doc_id", "left_semi")
+    """One document of each near-duplicate group, with the columns of a document table; rows without a doc_id stay."""
+    copies = near_duplicate_groups(docs).where(~F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id").distinct()
+    return docs.select(*DOCUMENT_COLUMNS).join(small_side(copies), "doc_id", "left_anti")

@@ -55,5 +55,6 @@ def test_odd_and_empty_tables(odd_docs, no_docs):
     assert found[1] == (3, 1) and found[6] == (found[5][0], 5) and found[None][1] is None
     kept = keep_one_of_each_group(odd_docs)
     assert kept.columns == ["doc_id", "text", "lang", "source", "n_chars"]
-    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 1, 2, 3, 4, 5, 7]
+    # A row without a doc_id can't be linked with others, so it stays.
+    assert sorted((r["doc_id"] for r in kept.collect()), key=str) == [1, 1, 2, 3, 4, 5, 7, None]
     assert near_duplicate_groups(no_docs).count() == 0
