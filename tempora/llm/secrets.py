@@ -75,7 +75,9 @@ def train_filter(findings: DataFrame, most_rows: int = 20_000, trees: int = 30,
     rows = picked[0].unionByName(picked[1]).select(*FEATURES, F.col("label").cast("double").alias("label"))
     if rows.select("label").distinct().count() < 2:
         return None
-    return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, featuresCol="features", labelCol="label").fit(_assembled(rows))
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, featuresCol="features", labelCol="label").fit(_assembled(rows))
+    # The fitted model refers to its training data and would carry that into every scoring task; a copy doesn't.
+    return forest.copy()
 
 
 def real_secrets(found: DataFrame, forest: RandomForestClassificationModel | None, threshold: float = 0.5) -> DataFrame:
