@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tempora.llm import token_ids
 from tempora.llm.tables import read_table, texts_of
-from tempora.llm.text_arrays import LOWER, span_hashes, text_batches, word_spans
+from tempora.llm.text_arrays import LOWER, release_memory, span_hashes, text_batches, word_spans
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 _DOC_BITS = np.uint64(24)
@@ -168,6 +168,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
                     held = 0
         if held:
             yield pack()
+        release_memory()
 
     return texts_of(docs).mapInArrow(pieces, PIECES)
 
