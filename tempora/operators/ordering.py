@@ -6,11 +6,11 @@ position within its key (count windows, firing counters).  A window ordered
 over the whole table would run in one task, so both are computed by
 splitting the order key into balanced ranges:
 
-1. ``ArrivalRanges.plan`` samples the order key with ``approxQuantile`` for at most
-   ``COARSE_RANGES`` cut points.  If more ranges are needed, one aggregate counts the
-   rows between the cut points, and each coarse range is split evenly by its own
-   bounds into as many pieces as its rows call for.
-2. Each row gets its range number with JVM-side arithmetic.  Ranges are
+1. ``ArrivalRanges.plan`` finds at most ``COARSE_RANGES`` cut points with
+   ``approxQuantile``.  If more ranges are needed, a sample of the order keys is sorted
+   within each coarse range, and every ``KEYS_PER_RANGE``-th of them is a cut point too.
+   So ranges follow the rows, also where they arrive in bursts.
+2. Each row gets its range number by a JVM-side binary search.  Ranges are
    contiguous in arrival order, so copies of a record and ties land together.
 3. A small per-range summary (greatest value, row count) is reduced with
    map-side partial aggregation, and a prefix over the ranges gives what lies
@@ -25,7 +25,6 @@ cut points: any monotone split gives the same answer.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -33,11 +32,10 @@ from pyspark.sql import functions as F
 
 BUCKET = "_range"
 
-
 RANGE_ROWS = 1_000_000
-
-
 COARSE_RANGES = 500
+#: Sampled keys in a range.  Their number varies by about a tenth, and so does the size of ranges.
+KEYS_PER_RANGE = 100
 #: A range table of up to so many rows (a few dozen MB) is broadcast; a longer one is joined by a shuffle.
 BROADCAST_RANGES = 1_000_000
 
@@ -53,20 +51,14 @@ def default_bucket_count(rows: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class ArrivalRanges:
-    """Balanced, contiguous ranges of an arrival-order key.
-
-    ``splits`` are the coarse cut points.  ``pieces`` has, for each coarse range,
-    its least key, the width of a piece and the number of pieces; it's empty if the coarse
-    ranges are enough.
-    """
+    """Balanced, contiguous ranges of an arrival-order key, given by the cut points between them."""
 
     splits: tuple[float, ...]
-    pieces: tuple[tuple[float, float, int], ...] = ()
 
     @classmethod
     def plan(cls, df: DataFrame, key: Column, buckets: int | None = None,
              rel_error: float = 0.001) -> ArrivalRanges:
-        """Sample ``key`` (numeric, non-decreasing in arrival order) for cut points.
+        """Find cut points of ``key`` (numeric, non-decreasing in arrival order).
 
         ``df`` should be a cheap, column-pruned scan: only ``key`` is read.
         Rows with an equal key share a range.
@@ -78,39 +70,34 @@ class ArrivalRanges:
         coarse = min(n, COARSE_RANGES)
         cuts = probe.approxQuantile("_k", [i / coarse for i in range(1, coarse)], rel_error)
         ranges = cls(tuple(sorted(set(cuts))))
-        if n <= COARSE_RANGES or not ranges.splits:
-            return ranges
-        found = {r[BUCKET]: r for r in ranges.assign(probe, F.col("_k")).groupBy(BUCKET)
-                 .agg(F.count(F.lit(1)).alias("rows"), F.min("_k").alias("lo"), F.max("_k").alias("hi")).collect()}
-        total = sum(r["rows"] for r in found.values())
-        pieces = []
-        for i in range(len(ranges.splits) + 1):
-            r = found.get(i)
-            count = -(-r["rows"] * n // total) if r and r["hi"] > r["lo"] else 1
-            pieces.append((r["lo"], (r["hi"] - r["lo"]) / count, count) if count > 1 else (0.0, 1.0, 1))
-        return cls(ranges.splits, tuple(pieces))
+        return ranges if n <= COARSE_RANGES else ranges._refined(probe, n)
+
+    def _refined(self, probe: DataFrame, n: int) -> ArrivalRanges:
+        """Cut the ranges further, into about ``n`` in all."""
+        rows = probe.count()
+        if not rows:
+            return self
+        share = min(1.0, n * KEYS_PER_RANGE / rows)
+        sampled = self.assign(probe if share == 1 else probe.sample(share, seed=1), F.col("_k"))
+        step = max(1, round(rows * share / n))
+        place = F.row_number().over(Window.partitionBy(BUCKET).orderBy("_k"))
+        found = (sampled.withColumn("_place", place).where(F.col("_place") % step == 0)
+                 .select("_k").distinct().toPandas()["_k"])
+        return ArrivalRanges(tuple(sorted({*self.splits, *found.tolist()})))
 
     def assign(self, df: DataFrame, key: Column, name: str = BUCKET) -> DataFrame:
-        """Add the range number of each row as an int column ``name``."""
+        """Add the range number of each row as an int column ``name``.  Null keys have a range of their own."""
         if not self.splits:
             return df.withColumn(name, F.lit(0))
         tmp = "_range_key"
         bucketizer = Bucketizer(splits=[float("-inf"), *self.splits, float("inf")],
                                 inputCol=tmp, outputCol=name + "_d", handleInvalid="keep")
         keyed = bucketizer.transform(df.withColumn(tmp, key.cast("double")))
-        number = F.col(name + "_d").cast("int")
-        if self.pieces:
-            lows, widths, counts = (list(column) for column in zip(*self.pieces))
-            firsts = [0, *accumulate(counts)]
-            piece = F.floor((F.col(tmp) - F.get(F.lit(lows), number)) / F.get(F.lit(widths), number)).cast("int")
-            inside = F.greatest(F.lit(0), F.least(piece, F.get(F.lit(counts), number) - 1))
-            # Null keys have a coarse range of their own after the last one.
-            number = F.get(F.lit(firsts), number) + F.coalesce(inside, F.lit(0))
-        return keyed.withColumn(name, number).drop(tmp, name + "_d")
+        return keyed.withColumn(name, F.col(name + "_d").cast("int")).drop(tmp, name + "_d")
 
     @property
     def count(self) -> int:
-        return sum(p[2] for p in self.pieces) or len(self.splits) + 1
+        return len(self.splits) + 1
 
 
 def dedup_in_ranges(df: DataFrame, bucket: str = BUCKET) -> DataFrame:

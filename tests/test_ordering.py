@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tempora.operators.ordering import ArrivalRanges, dedup_in_ranges, ordinal, running_max_before
+from tempora.operators.ordering import COARSE_RANGES, ArrivalRanges, dedup_in_ranges, ordinal, running_max_before
 
 
 def _frame(seed: int, n: int = 2000):
@@ -74,11 +74,20 @@ def test_many_ranges_stay_balanced(spark):
     assert sizes[-1]["_range"] < ranges.count
 
 
+def test_bursts_stay_balanced(spark):
+    # Bursts of 1,000 rows within a second, 11 days apart.
+    df = spark.range(1_000_000).select((F.floor(F.col("id") / 1000) * 1_000_000_000 + F.col("id") % 1000).alias("at"))
+    ranges = ArrivalRanges.plan(df, F.col("at"), 5000)
+    sizes = [r["count"] for r in ranges.assign(df, F.col("at")).groupBy("_range").count().collect()]
+    assert sum(sizes) == 1_000_000
+    assert len(sizes) >= 4500 and max(sizes) <= 2 * 1_000_000 / 5000
+
+
 @pytest.mark.parametrize("buckets", [700])
 def test_split_ranges_keep_results(spark, buckets):
     pdf = _frame(7, 3000)
     df = spark.createDataFrame(pdf)
     ranges = ArrivalRanges.plan(df, F.col("seq"), buckets)
-    assert ranges.pieces
+    assert ranges.count > COARSE_RANGES
     got = ordinal(ranges.assign(df, F.col("seq")), ["seq"], "pos", ranges=ranges).orderBy("seq")
     assert [r["pos"] for r in got.select("pos").collect()] == list(range(3000))
