@@ -20,7 +20,8 @@ from tempora.llm.tables import read_table
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
-UNSEEN = {"head", "script", "style", "title", "noscript", "iframe", "template", "datalist", "object", "svg", "math", "audio", "video", "canvas", "select"}
+UNSEEN = {"head", "script", "style", "title", "noscript", "iframe", "template", "datalist", "object", "audio", "video", "canvas",
+          "defs", "desc", "metadata", "annotation", "annotation-xml"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "pre", "blockquote", "table", "figure", "hr", "fieldset"}
 BLOCKS = SPACED | {"html", "body", "div", "section", "article", "aside", "nav", "header", "footer", "main", "address", "form", "li", "dt", "dd",
                    "figcaption", "details", "summary", "caption", "legend", "tr", "thead", "tbody", "tfoot", "center"}
@@ -32,8 +33,9 @@ CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"d
 P_BOUNDS = {"table", "td", "th", "button", "caption", "object"}
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden\s*=\s*[\"']?true", re.I)
-_START = re.compile(r"start\s*=\s*[\"']?(-?\d{1,9})", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_UNSEEN_STYLE = re.compile(r"(?:^|[;\s])(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
+_NUMBER = re.compile(r"\s*(-?\d{1,9})")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -41,7 +43,19 @@ class Node:
     __slots__ = ("tag", "attributes", "children")
 
     def __init__(self, tag: str, attributes: str = ""):
-        self.tag, self.attributes, self.children = tag, attributes, []
+        self.tag, self.children = tag, []
+        self.attributes: dict[str, str] = {}
+        for name, *values in _ATTRIBUTE.findall(attributes) if attributes.strip() else ():
+            self.attributes.setdefault(name.lower(), html.unescape("".join(values)))
+
+    @property
+    def seen(self) -> bool:
+        """Whether a browser shows the element.  ``aria-hidden`` hides it from screen readers only."""
+        return self.tag not in UNSEEN and "hidden" not in self.attributes and not _UNSEEN_STYLE.search(self.attributes.get("style", ""))
+
+    def number(self, name: str, default: int) -> int:
+        found = _NUMBER.match(self.attributes.get(name, ""))
+        return int(found[1]) if found else default
 
 
 def parse(page: str) -> Node:
@@ -96,6 +110,8 @@ class Lines:
 
     def __init__(self):
         self.lines, self.current, self.space, self.blank = [], [], False, False
+        #: Bullet or number of a list item, written before the item's first text.
+        self.mark = ""
 
     def word(self, text: str) -> None:
         if self.blank and not self.current and self.lines:
@@ -104,7 +120,8 @@ class Lines:
         if self.space and self.current:
             self.current.append(" ")
         self.space = False
-        self.current.append(text)
+        self.current.append(self.mark + text)
+        self.mark = ""
 
     def text(self, text: str) -> None:
         parts = _SPACE.split(text)
@@ -137,15 +154,16 @@ def _lines(root: Node) -> list[str]:
             step()
         elif isinstance(node, str):
             out.text(node)
-        elif node.tag in UNSEEN or node.attributes and _HIDDEN.search(node.attributes):
+        elif not node.seen:
             continue
         elif node.tag == "br":
             if not out.current:
                 out.blank = True
             out.end()
         elif node.tag == "img":
-            alt = re.search(r"\balt\s*=\s*(?:\"([^\"]*)\"|'([^']*)')", node.attributes, re.I)
-            out.text(html.unescape(alt[1] or alt[2] or "") if alt else "")
+            out.text(node.attributes.get("alt", ""))
+        elif node.tag == "select":
+            steps += [(option, None) for option in reversed(_shown_options(node))]
         elif node.tag == "table":
             out.end(True)
             for line in _table(node):
@@ -165,21 +183,45 @@ def _lines(root: Node) -> list[str]:
                 steps.append((None, lambda blank=blank: out.end(blank)))
             children = [(child, None) for child in node.children]
             if node.tag in ("ul", "ol"):
-                first = _START.search(node.attributes)
-                number = int(first[1]) if first else 1
+                number = node.number("start", 1)
                 children = []
                 for child in node.children:
-                    if isinstance(child, Node) and child.tag == "li":
+                    if isinstance(child, Node) and child.tag == "li" and child.seen:
+                        number = child.number("value", number)
                         mark = "- " if node.tag == "ul" else f"{number}. "
                         number += 1
-                        children += [(None, lambda mark=mark: (out.end(), out.word(mark)))]
-                        children += [(grandchild, None) for grandchild in child.children] if not _HIDDEN.search(child.attributes) else []
-                        children += [(None, out.end)]
+                        children += [(None, lambda mark=mark: _begin_item(out, mark)), *((grandchild, None) for grandchild in child.children),
+                                     (None, lambda: _begin_item(out, ""))]
                     else:
                         children.append((child, None))
             steps += reversed(children)
     out.end()
-    return [line for line in out.lines if line not in ("- ",)]
+    return out.lines
+
+
+def _begin_item(out: Lines, mark: str) -> None:
+    out.end()
+    out.mark = mark
+
+
+def _shown_options(select: Node) -> list[Node]:
+    """The chosen option of a closed list, or all options of an open one, each in a node of its own line."""
+    options, nodes = [], list(reversed(select.children))
+    while nodes:
+        node = nodes.pop()
+        if isinstance(node, Node) and node.seen:
+            if node.tag == "option":
+                options.append(node)
+            else:
+                nodes += reversed(node.children)
+    if "multiple" not in select.attributes and select.number("size", 1) <= 1:
+        return ([o for o in options if "selected" in o.attributes][-1:] or options[:1])
+    lines = []
+    for option in options:
+        line = Node("div")
+        line.children = option.children
+        lines.append(line)
+    return lines
 
 
 def _plain(node: Node) -> str:
@@ -190,7 +232,7 @@ def _plain(node: Node) -> str:
             texts.append(one)
         elif one.tag == "br":
             texts.append("\n")
-        elif one.tag not in UNSEEN and not _HIDDEN.search(one.attributes):
+        elif one.seen:
             steps += reversed(one.children)
     return "".join(texts)
 
@@ -202,12 +244,13 @@ def _table(table: Node, depth: int = 0) -> list[str]:
         node = steps.pop()
         if isinstance(node, str):
             outside += [node.strip()] if node.strip() else []
-        elif node.tag in UNSEEN or _HIDDEN.search(node.attributes):
+        elif not node.seen:
             continue
         elif node.tag in ("thead", "tbody", "tfoot"):
             steps += reversed(node.children)
         elif node.tag == "tr":
-            rows.append([" ".join(" ".join(_lines(_cell(c))).split()) for c in node.children if isinstance(c, Node) and not _HIDDEN.search(c.attributes)])
+            outside += [c.strip() for c in node.children if isinstance(c, str)]
+            rows.append([" ".join(" ".join(_lines(_cell(c))).split()) for c in node.children if isinstance(c, Node) and c.seen])
         else:
             outside.append(" ".join(" ".join(_lines(_cell(node))).split()))
     widths: list[int] = []

@@ -18,6 +18,17 @@ PAGES = [
     ("", ""),
     ("<div>" * 3000 + "deep", "deep"),
     ("<b>never closed", "never closed"),
+    ("<ul><li><p>first</p></li><li>second</li></ul>", "- first\n\n- second"),
+    ("<ol><li><p>first</p><p>more</p></li></ol>", "1. first\n\nmore"),
+    ("<ol><li>a</li><li hidden>no</li><li>b</li><li value=7>c</li><li></li></ol>", "1. a\n2. b\n7. c"),
+    ("<p title='a hidden gem'>seen</p><p aria-hidden='true'>also seen</p>", "seen\n\nalso seen"),
+    ("<p data-x='display: none'>seen</p><p STYLE='color: red; Display:none'>no</p>", "seen"),
+    ("a <svg viewBox='0 0 1 1'><title>t</title><path d='M0'/><text x='1'>label</text></svg> b", "a label b"),
+    ("<math><mi>x</mi><mo>=</mo><mn>1</mn></math>", "x=1"),
+    ("<table><tr>stray<td>a<script>no</script><td>b</table>", "stray\na  b"),
+    ("<table><tr><script>no</script><td>a<td>b<tr><td>cc<td>d</table>", "a   b\ncc  d"),
+    ("<select><option>a<option selected>b</select>", "b"),
+    ("<select multiple><optgroup><option>a<option>b</select>", "a\nb"),
 ]
 
 
