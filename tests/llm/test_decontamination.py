@@ -37,6 +37,15 @@ def test_edited_items_are_found(spark):
     assert clean == set(range(1000, 1100)) | (set(items) - {d for d, _ in found})
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    texts = ["Is it so? Add two AND three, then stop", "add two and then three", "two and", "three add", "他说：今天天气很好，我们去公园散步吧。然后回家", "今天下雨"]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], COLUMNS)
+    items = spark.createDataFrame([(1, "Add two and three."), (2, "three"), (3, "今天天气很好我们去公园走走吧"), (4, "下雨"), (5, "?!")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["edits"]) for r in find_benchmark_passages(docs, items).collect()}
+    assert found == {(0, 1, 0), (0, 2, 0), (1, 2, 0), (3, 2, 0), (4, 3, 2), (5, 4, 0)}
+    assert {r["doc_id"] for r in drop_contaminated(docs, items).collect()} == {1, 2, 3, 5}
+
+
 def test_odd_and_empty_tables(spark, odd_docs, no_docs):
     odd_items = spark.createDataFrame([(1, None), (2, ""), (None, "the lazy dog while nine old men watch from a hill"), (3, "too short")],
                                       "item_id long, text string")
