@@ -390,3 +390,15 @@ def log_monitor_job(spark: SparkSession, tables_dir: str, detail_target: str | N
     stored = stored_metrics(spark, metric_target).select("time", "interval", "count")
     text.write_run(alerts(stored, threshold), alert_path)
     return stored
+
+
+def error_message_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors whose messages differ only in their numbers, as one row: how many, in how many services, since when.
+
+    Late errors count too.  A frequent pattern is reduced to one row per service before its rows meet.
+    """
+    events = log_lines.parse_events(broker.decode_records(load_records(spark, tables_dir))).where(log_lines.is_error("type"))
+    errors = events.select(*broker.IDENTITY, "key", "time", F.regexp_replace("content", "[0-9]+", "#").alias("pattern")).distinct()
+    by_service = errors.groupBy("pattern", "key").agg(F.count(F.lit(1)).alias("errors"), F.min("time").alias("first"), F.max("time").alias("last"))
+    return by_service.groupBy("pattern").agg(
+        F.sum("errors").alias("errors"), F.count("key").alias("services"), F.min("first").alias("first_time"), F.max("last").alias("last_time"))

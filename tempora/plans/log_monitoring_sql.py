@@ -199,3 +199,9 @@ SELECT '[' || '?' || '] [' || strftime(time, '%Y-%m-%d %H:%M:%S') || '.0] [' ||
        || content || ']' AS line
 FROM events
 """
+
+ERROR_MESSAGE_PATTERNS_SQL = LOG_EVENTS_SQL + """
+SELECT regexp_replace(content, '[0-9]+', '#', 'g') AS pattern, count(*) AS errors, count(DISTINCT service) AS services,
+       min(time) AS first_time, max(time) AS last_time
+FROM events WHERE is_error GROUP BY ALL
+"""

@@ -22,6 +22,7 @@ from tempora.sinks import documents
 from tempora.sources import broker
 from tempora.streaming import count_window_stream, firing_stream, log_stream, stream_reports, timed_streams
 from tempora.streaming.corrections import CorrectedWindows
+from tempora.streaming.silent_services import SilentServices
 from tempora.streaming.window_functions import error_evidence
 
 SLICES = 4
@@ -136,6 +137,14 @@ def alert_evidence_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evidence.results()
 
 
+def silent_service_stream(spark: SparkSession, sf_dir: str, gap: str = "15 minutes") -> DataFrame:
+    """Services of a topic that stopped logging for ``gap`` or longer, and when they came back."""
+    folder = work_folder(spark, "silence")
+    silence = SilentServices(spark, folder, f"{folder}/state", interval_ms(gap))
+    _run_topic(spark, sf_dir, folder, lambda records: silence.start(records, f"{folder}/checkpoint", trigger=AT_ONCE))
+    return silence.results()
+
+
 def log_monitor_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the monitor on the first half of the records, stop it, and restart it on the same checkpoint for the rest."""
     folder = work_folder(spark, "monitor-restart")

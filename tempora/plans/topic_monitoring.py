@@ -1,4 +1,4 @@
-"""Reports for operating the log monitor, over the records of one broker topic.
+"""Reports for operating the log monitor, over the records of one broker topic or several.
 
 They replay the ``topic_records`` table in arrival order, as ``log_monitoring`` does, and
 answer what the monitor's alerts and windows leave open: how long an outage lasted and
@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.functions.time import interval_ms
+from tempora.functions.time import interval_ms, render_seconds, window_start_ms
 from tempora.operators import log_lines
 from tempora.operators.islands import with_island_start
-from tempora.operators.watermark import ON_TIME
-from tempora.plans.log_monitoring import TOPIC, watermarked_events
-from tempora.session import computed_once, prepare
+from tempora.operators.ordering import BUCKET, ArrivalRanges, dedup_in_ranges, running_max_before
+from tempora.operators.watermark import ON_TIME, is_on_time
+from tempora.plans.log_monitoring import TOPIC, event_documents, watermarked_events
+from tempora.session import computed_once, prepare, work_folder
+from tempora.sinks import documents
 from tempora.sources import broker
 
 #: Watermark delays in seconds that the delay report compares.
@@ -26,7 +28,11 @@ DELAYS = (0, 5, 10, 30, 60, 600, 3600, 7200)
 REQUEST = r"\A[A-Z]+ /[^ ]* ([1-5])[0-9]{2} ([0-9]{1,9})ms(?: |\z)"
 
 
-def load_topic(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataFrame:
+#: Topics that are monitored together.
+TOPICS = ("access_log", "audit_log")
+
+
+def load_topic(spark: SparkSession, tables_dir: str, topic: str | None = TOPIC) -> DataFrame:
     return broker.read_records(prepare(spark), f"{tables_dir.rstrip('/')}/topic_records.parquet", topic,
                                broker.LONG_PARTITION_SCHEMA)
 
@@ -95,3 +101,45 @@ def access_status_windows(spark: SparkSession, tables_dir: str, size: str = "1 m
             .groupBy(F.col("key").alias("service"), "window_start", F.concat("class", F.lit("xx")).alias("status_class"))
             .agg(F.count(F.lit(1)).alias("requests"), F.max(F.col("latency").cast("bigint")).alias("max_latency_ms"))
             .withColumn("window_start", F.timestamp_millis("window_start")))
+
+
+def topic_error_counts(records: DataFrame, topics: tuple[str, ...], size_ms: int, delay_ms: int) -> DataFrame:
+    """On-time errors per topic and window (ms) under one watermark: that of the topic furthest behind.
+
+    Until every topic has sent a parsed row, nothing is late.
+    """
+    ranges = ArrivalRanges.plan(records, F.unix_micros("record_ts"))
+    events = log_lines.parse_events(broker.decode_records(records)).select(
+        *broker.IDENTITY, "arrival_ts", "type", F.unix_millis("time").alias("time_ms"))
+    placed = ranges.assign(events, F.unix_micros("arrival_ts"))
+    marked = dedup_in_ranges(placed)
+    for n, topic in enumerate(topics):
+        own = F.when(F.col("topic") == topic, F.col("time_ms")).alias("_own")
+        marked = running_max_before(marked.select("*", own), "_own", ["arrival_ts", *broker.IDENTITY], f"_clock_{n}", ranges=ranges,
+                                    summary_source=placed.select(BUCKET, own)).drop("_own")
+    clocks = F.array(*[F.coalesce(f"_clock_{n}", F.lit(-2 ** 62)) for n in range(len(topics))])
+    start = window_start_ms(F.col("time_ms"), size_ms)
+    on_time = is_on_time(start, size_ms, F.array_min(clocks) - delay_ms)
+    return marked.where(on_time & log_lines.is_error("type")).groupBy("topic", start.alias("window_start")).agg(F.count(F.lit(1)).alias("count"))
+
+
+def multi_topic_log_monitor(spark: SparkSession, tables_dir: str, topics: tuple[str, ...] = TOPICS, threshold: int = 5,
+                            size: str = "5 seconds", delay: str = "10 seconds", folder: str | None = None) -> DataFrame:
+    """Monitor the errors of several topics together; returns the stored counts per topic and window.
+
+    ``folder`` gets the indexes ``detail`` and ``metrics`` and the ``alerts``: windows with more than ``threshold`` errors.
+    """
+    folder = folder or work_folder(spark, "topics")
+    size_ms = interval_ms(size)
+    records = load_topic(spark, tables_dir, None).where(F.col("topic").isin(*topics))
+    documents.write_documents(event_documents(records), f"{folder}/detail", documents.DETAIL_INDEX)
+    counts = topic_error_counts(records, topics, size_ms, interval_ms(delay))
+    time = render_seconds(F.timestamp_millis("window_start"))
+    metric = F.to_json(F.struct("topic", time.alias("time"), F.lit(size_ms).alias("interval"), "count"))
+    documents.write_documents(counts.select(F.concat_ws("/", "topic", time).alias("doc_id"), metric.alias("source")),
+                              f"{folder}/metrics", documents.METRIC_INDEX)
+    stored = documents.read_documents(spark, f"{folder}/metrics", documents.METRIC_INDEX).select(
+        F.from_json("source", "topic string, time string, count bigint").alias("m"))
+    windows = stored.select("m.topic", F.to_timestamp("m.time").alias("window_start"), "m.count")
+    windows.where(F.col("count") > threshold).write.mode("overwrite").parquet(f"{folder}/alerts")
+    return windows

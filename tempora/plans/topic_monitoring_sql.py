@@ -83,3 +83,31 @@ ALERT_EVIDENCE_SQL = TOPIC_EVENTS_SQL + """
 SELECT epoch_ms(ws) AS window_start, position, partition_id, record_offset, service, content
 FROM errors WHERE n > 5 AND ws + 4999 <= (SELECT max(time_ms) - 10000 FROM judged)
 """
+
+MULTI_TOPIC_ERRORS_SQL = LOG_EVENTS_SQL.replace("FROM log_records", "FROM topic_records") + """
+, clocks AS (
+  SELECT *, max(time_ms) FILTER (topic = 'access_log') OVER earlier AS access, max(time_ms) FILTER (topic = 'audit_log') OVER earlier AS audit
+  FROM judged WHERE topic IN ('access_log', 'audit_log')
+  WINDOW earlier AS (ORDER BY record_ts, topic, partition_id, record_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT topic, epoch_ms(ws) AS window_start, count(*) AS count
+FROM clocks WHERE is_error AND (access IS NULL OR audit IS NULL OR ws + 4999 > least(access, audit) - 10000) GROUP BY ALL
+"""
+
+#: A service's last time holds until its next row with a later time; the watermark of the row before that one is the highest it meets.
+SILENT_SERVICES_SQL = TOPIC_EVENTS_SQL + """
+, placed AS (
+  SELECT *, row_number() OVER arrival AS n, max(time_ms) OVER (arrival ROWS UNBOUNDED PRECEDING) - 10000 AS watermark
+  FROM events WINDOW arrival AS (ORDER BY record_ts, partition_id, record_offset)
+), seen AS (
+  SELECT service, n, max(time_ms) OVER (PARTITION BY service ORDER BY n) AS last_seen FROM placed WHERE service IS NOT NULL
+), spans AS (
+  SELECT service, last_seen, min(n) AS first_n FROM seen GROUP BY ALL
+), followed AS (
+  SELECT *, lead(first_n) OVER later AS next_n, lead(last_seen) OVER later AS back_at
+  FROM spans WINDOW later AS (PARTITION BY service ORDER BY first_n)
+)
+SELECT f.service, epoch_ms(last_seen) AS last_seen, epoch_ms(back_at) AS back_at
+FROM followed f JOIN placed p ON p.n = coalesce(next_n - 1, (SELECT max(n) FROM placed))
+WHERE p.watermark >= last_seen + 900000
+"""

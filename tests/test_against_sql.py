@@ -33,6 +33,9 @@ CASES = [
     (lm.error_metric_index_job, lms.ERROR_METRIC_INDEX_SQL),
     (lm.metric_doc_upsert, lms.METRIC_DOC_UPSERT_SQL),
     (lm.log_monitor_job, lms.LOG_MONITOR_SQL),
+    (lm.error_message_patterns, lms.ERROR_MESSAGE_PATTERNS_SQL),
+    (tm.multi_topic_log_monitor, tms.MULTI_TOPIC_ERRORS_SQL),
+    (stream_replays.silent_service_stream, tms.SILENT_SERVICES_SQL),
     (tm.error_incidents, tms.ERROR_INCIDENTS_SQL),
     (tm.watermark_delay_report, tms.WATERMARK_DELAY_REPORT_SQL),
     (tm.access_status_windows, tms.ACCESS_STATUS_WINDOWS_SQL),

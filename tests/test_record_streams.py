@@ -12,6 +12,7 @@ from tables import timed_records
 from tempora.plans import log_monitoring
 from tempora.sources.broker import LONG_PARTITION_SCHEMA, read_record_stream
 from tempora.streaming.corrections import CorrectedWindows
+from tempora.streaming.silent_services import SilentServices
 from tempora.streaming.stream_reports import ArrivalLag, LateRowTotals
 from tempora.streaming.window_functions import WindowFunction
 
@@ -25,9 +26,9 @@ EVENTS = timed_records([(1, 1, "error"), (2, 2, "error"), (20, 20, "info"), (21,
 @pytest.fixture
 def run(spark):
     """Run a stream, made anew for each batch.  Later batches deliver the events 1 and 3 a second time."""
-    def each(make):
+    def each(make, batches=(EVENTS[:3], [EVENTS[3], EVENTS[1], EVENTS[4]], [EVENTS[5], EVENTS[3], *EVENTS[6:]])):
         folder = tempfile.mkdtemp(prefix="tempora-records-")
-        for batch in (EVENTS[:3], [EVENTS[3], EVENTS[1], EVENTS[4]], [EVENTS[5], EVENTS[3], *EVENTS[6:]]):
+        for batch in batches:
             spark.createDataFrame(batch, LONG_PARTITION_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/in")
             stream = make(folder)
             stream.start(read_record_stream(spark, f"{folder}/in", schema=LONG_PARTITION_SCHEMA), f"{folder}/checkpoint",
@@ -75,3 +76,13 @@ def test_a_user_function_sees_each_closed_window_once(spark, run):
                                                          f"{folder}/state", keys=["service"]))
     # The window from second 90 is still open.
     assert sorted(tuple(r) for r in windows.results().collect()) == [(0, "svc", [0, 1]), (20, "svc", [2, 4])]
+
+
+def test_a_silent_service_alerts_once(spark, run):
+    rows = timed_records([(0, 0, "info", "a"), (1, 1, "info", "b"), (45, 45, "info", "b"), (80, 80, "info", "b"), (81, 50, "info", "a"),
+                          (82, 49, "info", "a"), (100, 100, "info", None)], START)
+    found = []
+    for _, silence in run(lambda folder: SilentServices(spark, folder, f"{folder}/state", gap_ms=30_000), (rows[:2], rows[2:3], rows[3:])):
+        found.append({(r[0], _second(r[1]), r[2] and _second(r[2])) for r in silence.results().collect()})
+    assert found == [set(), {("a", 0, None)}, {("a", 0, 50), ("a", 50, None)}]
+    assert silence.alerts().count() == 2

@@ -8,6 +8,7 @@ from tables import timed_records, topic_table
 
 from tempora.operators import islands
 from tempora.plans import topic_monitoring as tm
+from tempora.sinks import documents
 
 START = dt.datetime(2026, 3, 2)
 
@@ -50,3 +51,16 @@ def test_only_request_lines_count(spark):
     rows = [(n, n, "access", None if n else "web", content) for n, content in enumerate(good + bad)]
     got = tm.access_status_windows(spark, topic_table(spark, timed_records(rows))).collect()
     assert sorted((r[0] or "", r[2], r[3], r[4]) for r in got) == [("", "2xx", 1, 70), ("", "5xx", 1, 999999999), ("web", "2xx", 1, 5)]
+
+
+def test_a_fast_topic_makes_no_other_late(spark, tmp_path):
+    # The audit clock runs 100 s ahead.  The last access row is behind both clocks.
+    access = timed_records([(0, 0, "info"), (2, 2, "error"), (40, 40, "info"), (43, 3, "error")])
+    audit = [(*r[:2], "audit_log", *r[3:]) for r in timed_records([(1, 101, "error"), (3, 103, "error"), (41, 141, "error")])]
+    folder = topic_table(spark, [*access, *audit, access[1]])
+    got = tm.multi_topic_log_monitor(spark, folder, threshold=1, folder=str(tmp_path))
+    assert sorted((r[0], _seconds(r[1]), r[2]) for r in got.collect()) == [("access_log", 0, 1), ("audit_log", 100, 2), ("audit_log", 140, 1)]
+    assert [r["count"] for r in spark.read.parquet(f"{tmp_path}/alerts").collect()] == [2]
+    assert documents.read_documents(spark, f"{tmp_path}/detail", documents.DETAIL_INDEX).count() == 7
+    alone = tm.multi_topic_log_monitor(spark, folder, topics=("access_log",)).collect()
+    assert [(r[0], _seconds(r[1]), r[2]) for r in alone] == [("access_log", 0, 1)]
