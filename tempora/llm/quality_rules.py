@@ -54,26 +54,33 @@ def word_hashes(docs: DataFrame) -> DataFrame:
     return texts_of(docs).withColumn("hashes", F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w)))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, smoothing: float = 10.0, most_trusted: int = 4_000_000) -> list[float]:
+def log_ratios(docs: DataFrame, trusted: DataFrame, smoothing: float = 10.0, ids_at_once: int = 4_000_000) -> list[float]:
     """Log ratio of each bucket's share in the trusted documents to its share in all of them.
 
     ``trusted`` has the doc_ids of trusted documents.  Only counts per bucket
-    reach the driver.  Without trusted documents all ratios are 0.  The trusted wording is
-    learnt from about ``most_trusted`` documents at most, chosen by a hash of their id, so
-    that their ids can be broadcast and no text is shuffled; the corpus is always counted whole.
+    reach the driver.  Without trusted documents all ratios are 0.  Every document is counted
+    once.  Trusted ids are broadcast, so no text is shuffled; if there are more than about
+    ``ids_at_once``, ids and documents are dealt into parts by a hash of the id and counted part by part.
     """
     ids = stored(trusted.select("doc_id").distinct())
-    share = min(1.0, most_trusted / max(ids.count(), 1))
-    learnt = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    marked = word_hashes(docs).join(F.broadcast(learnt.withColumn("trusted", F.lit(1))), "doc_id", "left")
-    counts = (marked.select("trusted", F.explode(hashed_grams(F.col("hashes"))).alias("bucket"))
-              .groupBy("bucket").agg(F.count("trusted").alias("t"), F.count(F.lit(1)).alias("n")).collect())
-    target, raw = sum(c["t"] for c in counts), sum(c["n"] for c in counts)
+    parts = max(1, math.ceil(ids.count() / ids_at_once))
+    in_trusted, in_all = [0] * BUCKETS, [0] * BUCKETS
+    for part in range(parts):
+        chosen = F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == part
+        marked = (word_hashes(docs).where(chosen)
+                  .join(F.broadcast(ids.where(chosen).withColumn("trusted", F.lit(1))), "doc_id", "left"))
+        counts = (marked.select("trusted", F.explode(hashed_grams(F.col("hashes"))).alias("bucket"))
+                  .groupBy("bucket").agg(F.count("trusted").alias("t"), F.count(F.lit(1)).alias("n")))
+        for c in counts.collect():
+            in_trusted[c["bucket"]] += c["t"]
+            in_all[c["bucket"]] += c["n"]
+    target, raw = sum(in_trusted), sum(in_all)
     ratios = [0.0] * BUCKETS
     if target:
-        for c in counts:
-            share = c["n"] / raw
-            ratios[c["bucket"]] = math.log((c["t"] + smoothing * BUCKETS * share) / (target + smoothing * BUCKETS) / share)
+        for bucket, (t, n) in enumerate(zip(in_trusted, in_all)):
+            if n:
+                share = n / raw
+                ratios[bucket] = math.log((t + smoothing * BUCKETS * share) / (target + smoothing * BUCKETS) / share)
     return ratios
 
 

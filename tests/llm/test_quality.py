@@ -9,7 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tempora.llm.quality_classifier import keep_good_documents, score_documents
-from tempora.llm.quality_rules import judge_documents
+from tempora.llm.quality_rules import judge_documents, log_ratios
 from tempora.llm.tables import read_table
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -53,6 +53,14 @@ def test_rules_prefer_trusted_wording(spark):
     assert kept == set(range(2000))
 
 
+def test_every_trusted_document_is_learnt(spark):
+    """More trusted ids than are handled at once change nothing; rows repeat or lack an id."""
+    docs = spark.createDataFrame([(i % 50 or None, f"word{i} word{i % 7} and some more text") for i in range(120)], "doc_id long, text string")
+    trusted = spark.createDataFrame([(i,) for i in range(0, 60, 2)] + [(None,), (4,)], "doc_id long")
+    whole = log_ratios(docs, trusted)
+    assert any(whole) and log_ratios(docs, trusted, 10.0, 8) == whole
+
+
 def test_classifier_on_held_out_labels(spark):
     docs = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "documents")
     labels = labels_of(spark, "sf0.01")
