@@ -122,10 +122,10 @@ def named_texts(ids: DataFrame, texts: DataFrame) -> DataFrame:
     return stored(texts.join(small_side(ids.distinct()), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
-def remaining_links(members: DataFrame, texts: DataFrame, percent: int = 75, block: int = 512) -> DataFrame:
+def remaining_links(members: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int = 75, block: int = 512) -> DataFrame:
     """Links between documents that share a bucket but lie in different components: a, b.
 
-    ``members`` has bucket, doc_id, component, component_size and the sketch.
+    ``members`` has bucket, doc_id, component and component_size, ``sketches`` each document's sketch.
     Documents outside a bucket's largest component are compared with all
     documents of the bucket: first by sketch, then on full shingle sets.  Large
     buckets are cut into blocks, and each pair of blocks is a group of bounded
@@ -160,17 +160,25 @@ def remaining_links(members: DataFrame, texts: DataFrame, percent: int = 75, blo
                 links += [(rows["doc_id"].iat[i], columns["doc_id"].iat[j]) for j in linked[one_each]]
         return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
-    buckets = (members.groupBy("bucket").agg(F.max_by("component", "component_size").alias("largest"), F.count(F.lit(1)).alias("size"),
-                                             F.min("component").alias("lo"), F.max("component").alias("hi"))
-               .where("lo <> hi").select("bucket", "largest", "size"))
-    rows = members.join(buckets, "bucket").withColumn("outside", F.col("component") != F.col("largest"))
-    others = rows.where("outside").groupBy("bucket").agg(F.count(F.lit(1)).alias("others"))
-    rows = (rows.join(others, "bucket").join(texts, "doc_id").withColumn("h", F.xxhash64("doc_id"))
-            .withColumn("i_blocks", F.ceil(F.col("others") / block)).withColumn("j_blocks", F.ceil(F.col("size") / block)))
-    count_up = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    keep = ["bucket", "doc_id", "component", "text", *sketch]
-    grid = (rows.where("outside").select(*keep, F.lit(True).alias("row"), F.expr("pmod(h, i_blocks)").alias("i"), count_up("j_blocks").alias("j"))
-            .unionByName(rows.select(*keep, F.lit(False).alias("row"), count_up("i_blocks").alias("i"), F.expr("pmod(h, j_blocks)").alias("j"))))
+    # Each step is stored, so that no plan repeats the steps before it.
+    parts = members.groupBy("bucket", "component").agg(F.max("component_size").alias("whole"), F.count(F.lit(1)).alias("n"))
+    buckets = stored(parts.groupBy("bucket").agg(F.max(F.struct("whole", "component", "n")).alias("top"), F.sum("n").alias("size"))
+                     .where(F.col("size") > F.col("top.n"))
+                     .select("bucket", F.col("top.component").alias("largest"), F.ceil(F.col("size") / block).alias("j_blocks"),
+                             F.ceil((F.col("size") - F.col("top.n")) / block).alias("i_blocks")))
+    rows = stored(members.join(buckets, "bucket")
+                  .select("bucket", "doc_id", "component", (F.col("component") != F.col("largest")).alias("outside"), "i_blocks", "j_blocks"))
+    used = named_texts(rows.select("doc_id"), texts).join(sketches, "doc_id")
+
+    # A document outside stands in its block of rows, and every document in its block of columns, once for each block it meets.
+    cell = lambda row, i, j: F.struct(F.lit(row).alias("row"), i.cast("long").alias("i"), j.cast("long").alias("j"))
+    up_to = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    h = F.xxhash64("doc_id")
+    as_row = F.transform(up_to("j_blocks"), lambda j: cell(True, F.pmod(h, F.col("i_blocks")), j))
+    as_column = F.transform(up_to("i_blocks"), lambda i: cell(False, i, F.pmod(h, F.col("j_blocks"))))
+    grid = (rows.join(used, "doc_id")
+            .withColumn("cell", F.explode(F.when(F.col("outside"), F.concat(as_row, as_column)).otherwise(as_column)))
+            .select("bucket", "doc_id", "component", "text", *sketch, "cell.*"))
     return grid.groupBy("bucket", "i", "j").applyInPandas(compare, "a long, b long").distinct()
 
 
@@ -211,9 +219,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     apart = (members.where("n > 2").select("bucket", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
              .withColumn("component", F.coalesce("component", "doc_id")).join(sizes, "component", "left").fillna(1, ["component_size"]))
-    more = stored(remaining_links(apart.join(used, "doc_id"), named_texts(apart.select("doc_id"), texts)))
+    more = stored(remaining_links(stored(apart), used, texts))
     if more.limit(1).count():
-        found = stored(connected_components(links.unionByName(more)))
+        # Components found so far are links from their smallest document, so the first search isn't repeated.
+        found = stored(connected_components(found.select(F.col("component").alias("a"), F.col("node").alias("b")).unionByName(more)))
 
     return (signed.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

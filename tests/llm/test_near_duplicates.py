@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
+from tempora.llm import near_duplicates
 from tempora.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups
 
 LOWER = str.maketrans({chr(65 + i): chr(97 + i) for i in range(26)})
@@ -49,6 +50,14 @@ def test_chain_of_edits(spark):
     assert {c for _, c in found.values()} == {0}
 
 
+def test_plan_of_remaining_comparisons_stays_small(spark, monkeypatch):
+    """The driver holds every plan, so a step must not repeat the steps before it."""
+    plans, compare = [], near_duplicates.remaining_links
+    monkeypatch.setattr(near_duplicates, "remaining_links", lambda *args: plans.append(compare(*args)) or plans[-1])
+    near_duplicate_groups(spark.createDataFrame([(i, "one text that occurs three times") for i in range(3)], "doc_id long, text string"))
+    assert 0 < len(plans) and plans[0]._jdf.queryExecution().optimizedPlan().toString().count("Join ") <= 4
+
+
 def test_odd_and_empty_tables(odd_docs, no_docs):
     found = groups(odd_docs)
     assert found[2] == (0, 2) and found[3] == (0, 3) and found[4] == (0, 4)
