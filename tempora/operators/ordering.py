@@ -27,12 +27,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_range"
 
-RANGE_ROWS = 1_000_000
+#: Rows of a range, and of a task that sorts ranges, about; a task takes some 400 bytes a row.
+RANGE_ROWS = 500_000
 COARSE_RANGES = 500
 #: Sampled keys in a range.  Their number varies by about a tenth, and so does the size of ranges.
 KEYS_PER_RANGE = 100
@@ -40,20 +41,24 @@ KEYS_PER_RANGE = 100
 BROADCAST_RANGES = 1_000_000
 
 
-def default_bucket_count(rows: DataFrame) -> int:
+def default_bucket_count(spark: SparkSession, rows: int) -> int:
     """Two ranges per shuffle partition, so hashing ranges onto partitions stays
     even, and at least one range per ``RANGE_ROWS`` rows, so a range fits one task's
     memory at any scale."""
-    setting = str(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    setting = str(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     by_partitions = 2 * (int(setting) if setting.isdigit() else 200)
-    return max(1, by_partitions, -(-rows.count() // RANGE_ROWS))
+    return max(1, by_partitions, -(-rows // RANGE_ROWS))
 
 
 @dataclass(frozen=True)
 class ArrivalRanges:
-    """Balanced, contiguous ranges of an arrival-order key, given by the cut points between them."""
+    """Balanced, contiguous ranges of an arrival-order key, given by the cut points between them.
+
+    ``rows`` is the number of rows in all ranges, or 0 if it isn't known.
+    """
 
     splits: tuple[float, ...]
+    rows: int = 0
 
     @classmethod
     def plan(cls, df: DataFrame, key: Column, buckets: int | None = None,
@@ -64,17 +69,18 @@ class ArrivalRanges:
         Rows with an equal key share a range.
         """
         probe = df.select(key.cast("double").alias("_k")).where(F.col("_k").isNotNull())
-        n = buckets or default_bucket_count(probe)
+        rows = 0 if buckets else probe.count()
+        n = buckets or default_bucket_count(df.sparkSession, rows)
         if n <= 1:
-            return cls(())
+            return cls((), rows)
         coarse = min(n, COARSE_RANGES)
         cuts = probe.approxQuantile("_k", [i / coarse for i in range(1, coarse)], rel_error)
-        ranges = cls(tuple(sorted(set(cuts))))
+        ranges = cls(tuple(sorted(set(cuts))), rows)
         return ranges if n <= COARSE_RANGES else ranges._refined(probe, n)
 
     def _refined(self, probe: DataFrame, n: int) -> ArrivalRanges:
         """Cut the ranges further, into about ``n`` in all."""
-        rows = probe.count()
+        rows = self.rows or probe.count()
         if not rows:
             return self
         share = min(1.0, n * KEYS_PER_RANGE / rows)
@@ -83,7 +89,7 @@ class ArrivalRanges:
         place = F.row_number().over(Window.partitionBy(BUCKET).orderBy("_k"))
         found = (sampled.withColumn("_place", place).where(F.col("_place") % step == 0)
                  .select("_k").distinct().toPandas()["_k"])
-        return ArrivalRanges(tuple(sorted({*self.splits, *found.tolist()})))
+        return ArrivalRanges(tuple(sorted({*self.splits, *found.tolist()})), rows)
 
     def assign(self, df: DataFrame, key: Column, name: str = BUCKET) -> DataFrame:
         """Add the range number of each row as an int column ``name``.  Null keys have a range of their own."""
@@ -100,13 +106,18 @@ class ArrivalRanges:
         return len(self.splits) + 1
 
 
-def dedup_in_ranges(df: DataFrame, bucket: str = BUCKET) -> DataFrame:
+def dedup_in_ranges(df: DataFrame, bucket: str = BUCKET, ranges: ArrivalRanges | None = None) -> DataFrame:
     """Drop identical rows with one shuffle that also serves later range windows.
 
+    Spark merges the shuffle's partitions into about one per core.  If ``ranges`` has too many rows
+    for that, the number of tasks follows the rows instead, so that a task's memory stays bounded.
+
     Copies share their order key and so their range; hashing by range puts
     them in one partition, and ``distinct`` then needs no further exchange.
     """
-    return df.repartition(bucket).distinct()
+    tasks = -(-ranges.rows // RANGE_ROWS) if ranges else 0
+    spread = df.repartition(tasks, bucket) if tasks > df.sparkSession.sparkContext.defaultParallelism else df.repartition(bucket)
+    return spread.distinct()
 
 
 def _prior_table(summary: DataFrame, keys: list[str], bucket: str, value: str, how: str,

@@ -77,7 +77,7 @@ def watermarked_events(records: DataFrame, size_ms: int, delay_ms: int,
     keep = ["topic", "partition_id", "record_offset", "arrival_ts", "time", "type", *(extra or [])]
     events = log_lines.parse_events(broker.decode_records(records)).select(*keep)
     assigned = ranges.assign(events, F.unix_micros("arrival_ts"))
-    timed = dedup_in_ranges(assigned).withColumn("time_ms", F.unix_millis("time"))
+    timed = dedup_in_ranges(assigned, ranges=ranges).withColumn("time_ms", F.unix_millis("time"))
     marked = with_replay_watermark(
         timed, "time_ms", ARRIVAL, delay_ms, ranges, prior_max_ms=prior_max_ms,
         summary_source=assigned.select(BUCKET, F.unix_millis("time").alias("time_ms")))

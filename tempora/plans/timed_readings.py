@@ -39,7 +39,7 @@ def ranged_readings(readings: DataFrame, ranges: ArrivalRanges | None = None
                     ) -> tuple[DataFrame, ArrivalRanges]:
     """One row per seq, split into arrival ranges of ``seq``."""
     ranges = ranges or ArrivalRanges.plan(readings, F.col("seq"))
-    return dedup_in_ranges(ranges.assign(readings, F.col("seq"))), ranges
+    return dedup_in_ranges(ranges.assign(readings, F.col("seq")), ranges=ranges), ranges
 
 
 def _max_summary(readings: DataFrame, ranges: ArrivalRanges, time_col: str = "time_ms") -> DataFrame:

@@ -112,7 +112,7 @@ def topic_error_counts(records: DataFrame, topics: tuple[str, ...], size_ms: int
     events = log_lines.parse_events(broker.decode_records(records)).select(
         *broker.IDENTITY, "arrival_ts", "type", F.unix_millis("time").alias("time_ms"))
     placed = ranges.assign(events, F.unix_micros("arrival_ts"))
-    marked = dedup_in_ranges(placed)
+    marked = dedup_in_ranges(placed, ranges=ranges)
     for n, topic in enumerate(topics):
         own = F.when(F.col("topic") == topic, F.col("time_ms")).alias("_own")
         marked = running_max_before(marked.select("*", own), "_own", ["arrival_ts", *broker.IDENTITY], f"_clock_{n}", ranges=ranges,

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tempora.operators import ordering
 from tempora.operators.ordering import COARSE_RANGES, ArrivalRanges, dedup_in_ranges, ordinal, running_max_before
 
 
@@ -50,6 +51,16 @@ def test_ranges_hold_copies_together(spark):
     assert max(sizes) < 4 * 500 / 8
 
 
+def test_more_rows_are_spread_over_more_tasks(spark, monkeypatch):
+    """Partitions aren't merged into one per core once a core's share is too large for a task."""
+    monkeypatch.setattr(ordering, "RANGE_ROWS", 100)
+    df = spark.range(20_000).withColumnRenamed("id", "seq")
+    ranges = ArrivalRanges.plan(df, F.col("seq"))
+    deduped = ordering.dedup_in_ranges(ranges.assign(df, F.col("seq")), ranges=ranges)
+    sizes = [r["count"] for r in deduped.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) <= 1000
+
+
 def test_watermark_plan_has_no_single_partition_window_over_rows(spark):
     df = spark.createDataFrame(_frame(6))
     ranges = ArrivalRanges.plan(df, F.col("seq"), 8)
