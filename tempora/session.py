@@ -27,6 +27,12 @@ SESSION_DEFAULTS = {
 }
 
 
+#: Text columns reach Python workers in batches of up to so many bytes.  Spark's own limit of 64 MB is held
+#: several times over by each task, in the executor and in its Python worker.
+ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_SIZE = "4m"
+
+
 def build_session(app_name: str = "tempora", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or fetch a session with the settings every job relies on."""
@@ -42,13 +48,15 @@ def build_session(app_name: str = "tempora", master: str | None = None,
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC and ship this package; cheap and safe to repeat.
+    """Pin the session to UTC, keep batches for Python small and ship this package; cheap and safe to repeat.
 
     Every job reads its tables through a loader that calls this, so results
     never depend on the machine's zone or on where the Python process runs.
     """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get(ARROW_BATCH, None) is None:
+        spark.conf.set(ARROW_BATCH, ARROW_BATCH_SIZE)
     ship_package(spark)
     return spark
 

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tempora.llm.tables import DOCUMENT_COLUMNS, read_table
+from tempora.session import prepare
 
 
 def test_stages_keep_whole_documents_and_pack_all_of_them(spark):
@@ -20,3 +24,14 @@ def test_stages_keep_whole_documents_and_pack_all_of_them(spark):
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} == known
     assert len(known) > 50
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    """Each task holds a batch several times over, so large texts come a few at a time."""
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    texts = prepare(spark).range(300, numPartitions=1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    found = [r["size"] for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 30_000_000 and max(found) < 8_000_000
