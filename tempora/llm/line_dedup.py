@@ -130,9 +130,12 @@ def keep_first_passages(docs: DataFrame) -> DataFrame:
     documents that were empty before stay.
     """
     runs = runs_by_document(docs).select(F.col("doc_id").alias("_with_runs"), "runs")
-    rest = F.pandas_udf(without_lines, T.StringType())(F.coalesce(F.col("text").cast("string"), F.lit("")), "runs")
-    rows = docs.select(*DOCUMENT_COLUMNS).join(runs, F.col("doc_id") == F.col("_with_runs"), "left").withColumn("rest", rest)
     changed = F.col("runs").isNotNull()
+    # The filter and the result both use the rest.  Spark would compute it for each, in a Python worker of its own,
+    # if the function weren't marked as nondeterministic.  Texts without runs needn't go to Python at all.
+    cut = F.pandas_udf(without_lines, T.StringType()).asNondeterministic()
+    rest = cut(F.when(changed, F.coalesce(F.col("text").cast("string"), F.lit(""))), "runs")
+    rows = docs.select(*DOCUMENT_COLUMNS).join(runs, F.col("doc_id") == F.col("_with_runs"), "left").withColumn("rest", rest)
     return (rows.where(~changed | F.col("rest").rlike(r"[^\x20\x09-\x0D]"))
             .select("doc_id", F.when(changed, F.col("rest")).otherwise(F.col("text")).alias("text"), "lang", "source",
                     F.when(changed, F.length("rest").cast("long")).otherwise(F.col("n_chars")).alias("n_chars")))

@@ -52,6 +52,14 @@ def test_later_passage_goes(spark):
     assert sorted((r["doc_id"], r["n_chars"]) for r in kept if r["doc_id"] < 4) == [(1, None), (2, 11)]
 
 
+def test_texts_go_to_python_once(spark):
+    """Each further evaluation takes Python workers of its own, and their memory."""
+    docs = spark.createDataFrame([(d, PASSAGE, None, None, None) for d in range(3)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    plan = keep_first_passages(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_odd_and_empty_tables(odd_docs, no_docs):
     assert delete_repeated_lines(odd_docs).count() == odd_docs.count()
     assert sorted(str(r["doc_id"]) for r in keep_first_passages(odd_docs).collect()) == ["1", "1", "2", "3", "4", "5", "7", "None"]
