@@ -20,6 +20,9 @@ from tempora.functions.time import parse_log_time
 
 ERROR_TYPE = "error"
 
+#: Column of records that are parsed several times: the result of ``line_time``, computed beforehand.
+LINE_TIME = "_line_time"
+
 # Reasons a record is rejected, in the order the checks run.
 REJECT_NULL = "null"
 REJECT_BLANK = "blank"
@@ -63,6 +66,11 @@ def classify_lines(decoded: DataFrame) -> DataFrame:
             .drop("_fields"))
 
 
+def line_time(value: Column) -> Column:
+    """Event time of a line that parses, else null.  A line with a time isn't blank."""
+    return F.when(F.size(split_fields(value)) == 3, parse_log_time(F.substring_index(value, ",", 1)))
+
+
 def parse_events(decoded: DataFrame, on_error: str = "drop") -> DataFrame:
     """Parse decoded records into log events, with a stable ``uuid`` per record identity.
 
@@ -70,22 +78,26 @@ def parse_events(decoded: DataFrame, on_error: str = "drop") -> DataFrame:
     default for replay), ``"fail"`` raises on the first one.  Malformed lines
     (blank, wrong field count) are always filtered out, never an error.
     Use ``classify_lines`` to keep rejected records with their reason.
+    Records that carry ``LINE_TIME`` aren't checked again.
     """
-    fields = F.col("_fields")
-    formed = with_fields(decoded).where(wellformed(F.col("value"), fields))
-    time = parse_log_time(field(fields, 0))
-    if on_error == "fail":
-        time = F.when(time.isNull(), F.raise_error(F.concat(
+    value = F.col("value")
+    fields = split_fields(value)
+    if on_error == "drop":
+        # The filter reads nothing but the time, so lines aren't split for each of several checks.
+        time = F.col(LINE_TIME) if LINE_TIME in decoded.columns else line_time(value)
+        timed = decoded.withColumn("time", time)
+    elif on_error == "fail":
+        time = parse_log_time(field(fields, 0))
+        timed = decoded.where(wellformed(value, fields)).withColumn("time", F.when(time.isNull(), F.raise_error(F.concat(
             F.lit("unparseable log time in record "), F.col("topic"), F.lit("/"),
             F.col("partition_id").cast("string"), F.lit("/"),
-            F.col("record_offset").cast("string")))).otherwise(time)
-    elif on_error != "drop":
+            F.col("record_offset").cast("string")))).otherwise(time))
+    else:
         raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
-    events = (formed.withColumn("time", time)
+    events = (timed.where(F.col("time").isNotNull())
               .withColumn("type", field(fields, 1))
               .withColumn("content", field(fields, 2))
-              .where(F.col("time").isNotNull())
-              .drop("_fields"))
+              .drop(LINE_TIME))
     return events.withColumn("uuid", record_uuid())
 
 

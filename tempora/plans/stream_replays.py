@@ -26,6 +26,8 @@ from tempora.streaming.silent_services import SilentServices
 from tempora.streaming.window_functions import error_evidence
 
 SLICES = 4
+#: Spark reads a file of this size in one task, so larger ones would leave cores idle where a slice comes from few files.
+FILE_ROWS = 100_000
 AT_ONCE = {"availableNow": True}
 
 
@@ -35,7 +37,7 @@ def arrivals(table: DataFrame, order: Column, source: str, slices: int = SLICES)
     cuts = sorted(set(numbered.approxQuantile("_order", [i / slices for i in range(1, slices)], 0.01)))
     number = sum((F.coalesce((F.col("_order") > c).cast("int"), F.lit(0)) for c in cuts), F.lit(0))
     for i in range(len(cuts) + 1):
-        numbered.where(number == i).drop("_order").write.mode("append").parquet(source)
+        numbered.where(number == i).drop("_order").write.mode("append").option("maxRecordsPerFile", FILE_ROWS).parquet(source)
         yield source
 
 

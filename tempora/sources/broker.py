@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tempora.operators.log_lines import LINE_TIME
+
 RECORD_SCHEMA = T.StructType([
     T.StructField("record_key", T.BinaryType()),
     T.StructField("record_value", T.BinaryType()),
@@ -69,13 +71,14 @@ def kafka_records(kafka_df: DataFrame) -> DataFrame:
 def decode_records(records: DataFrame) -> DataFrame:
     """Decode key and value as UTF-8 text; keep the source identity and arrival time.
 
-    Tombstones keep a null value; no trimming happens.
+    Tombstones keep a null value; no trimming happens.  The time of a line stays if it's known already.
     """
     return records.select(
         "topic", "partition_id", "record_offset",
         F.col("record_ts").alias("arrival_ts"),
         F.col("record_key").cast("string").alias("key"),
         F.col("record_value").cast("string").alias("value"),
+        *(c for c in records.columns if c == LINE_TIME),
     )
 
 

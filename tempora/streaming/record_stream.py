@@ -52,7 +52,11 @@ class RecordStream:
         self.delay_ms = delay_ms
 
     def handle(self, records: DataFrame, clock: Clock, batch_id: int) -> None:
-        """Work on one batch.  ``records`` has all delivered rows; ``repeated`` marks those of earlier batches."""
+        """Work on one batch.
+
+        ``records`` has all delivered rows; ``repeated`` marks those of earlier batches.  They are stored with
+        the time of each line, so that the steps of a batch needn't all parse it.
+        """
         raise NotImplementedError
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -62,10 +66,10 @@ class RecordStream:
         # Offsets are bounded by the number of topic partitions: safe to broadcast.
         records = (batch.join(F.broadcast(offsets), ["topic", "partition_id"], "left")
                    .withColumn("repeated", F.coalesce(F.col("record_offset") <= F.col("last_offset"), F.lit(False)))
-                   .drop("last_offset").persist())
+                   .drop("last_offset").withColumn(log_lines.LINE_TIME, log_lines.line_time(F.col("record_value").cast("string")))
+                   .persist())
         try:
-            # One narrow pass over the cached batch: its greatest event time.
-            latest = log_lines.parse_events(broker.decode_records(records)).agg(F.max(F.unix_millis("time"))).first()[0]
+            latest = records.agg(F.max(F.unix_millis(log_lines.LINE_TIME))).first()[0]
             after = max((time for time in (before, latest) if time is not None), default=None)
             self.handle(records, Clock(before, after, self.delay_ms), batch_id)
             seen = records.groupBy("topic", "partition_id").agg(F.max("record_offset").alias("last_offset"))

@@ -9,9 +9,11 @@ import pandas as pd
 import pytest
 from tables import timed_records
 
+from tempora.operators.log_lines import parse_events
 from tempora.plans import log_monitoring
-from tempora.sources.broker import LONG_PARTITION_SCHEMA, read_record_stream
+from tempora.sources.broker import LONG_PARTITION_SCHEMA, decode_records, read_record_stream
 from tempora.streaming.corrections import CorrectedWindows
+from tempora.streaming.record_stream import RecordStream, fresh
 from tempora.streaming.silent_services import SilentServices
 from tempora.streaming.stream_reports import ArrivalLag, LateRowTotals
 from tempora.streaming.window_functions import WindowFunction
@@ -86,3 +88,18 @@ def test_a_silent_service_alerts_once(spark, run):
         found.append({(r[0], _second(r[1]), r[2] and _second(r[2])) for r in silence.results().collect()})
     assert found == [set(), {("a", 0, None)}, {("a", 0, 50), ("a", 50, None)}]
     assert silence.alerts().count() == 2
+
+
+def test_a_batch_is_parsed_once(spark):
+    """Later steps read the stored time of a line; on long streams, parsing it for each of them takes most of the time."""
+    plans = []
+
+    class Times(RecordStream):
+        def handle(self, records, clock, batch_id):
+            times = parse_events(decode_records(fresh(records))).select("time")
+            plans.append(times._jdf.queryExecution().executedPlan().toString())
+            assert times.count() == 2
+
+    made_up = timed_records([(0, 0, "info"), (1, 5, "error")])
+    Times(spark, tempfile.mkdtemp(prefix="tempora-times-")).process(spark.createDataFrame(made_up, LONG_PARTITION_SCHEMA), 0)
+    assert "record_value" not in plans[0].split("InMemoryRelation")[0]

@@ -173,3 +173,13 @@ def test_missing_state_fails(spark):
     assert state.read("windows", 1, schema).count() == 3
     with pytest.raises(RuntimeError, match="missing"):
         state.read("windows", 2, schema)
+
+
+def test_slices_come_in_files_for_several_tasks(spark):
+    from tempora.plans.stream_replays import arrivals
+
+    readings = spark.range(250_000, numPartitions=1)
+    source = next(arrivals(readings, F.col("id"), tempfile.mkdtemp(prefix="tempora-slices-") + "/source", slices=2))
+    files = spark.read.parquet(source).groupBy(F.input_file_name()).count().collect()
+    # Half of the readings, about; the cut between slices is approximate.
+    assert len(files) == 2 and max(r["count"] for r in files) == 100_000
